@@ -1,0 +1,19 @@
+"""Reference SQL for the deterministic jobs, kept beside them as ``<job>.sql`` files.
+
+Each file is DuckDB SQL over views named like the tables (``applications``,
+``loan_history``, ...).  The tests run it and compare with the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def sql_for(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
