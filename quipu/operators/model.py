@@ -20,25 +20,45 @@ from quipu.operators.features import FEATURE_ORDER, scaler_params
 
 @dataclass(frozen=True)
 class BoostConfig:
-    """Boosted-tree settings: 200 trees of depth 7, learning rate 0.05, 0.8 sampling."""
+    """Boosted-tree settings: 200 trees of depth 7, learning rate 0.05, 0.8 sampling.
+
+    MLlib fits each leaf to the mean pseudo-residual (no Newton step, no L2
+    term), so it needs its own guards against overfitting: a minimum of 20
+    rows per node (a hessian weight of 3 is about 18 rows at p = 0.8) and a
+    minimum split gain on the variance scale.
+    """
     max_iter: int = 200
     max_depth: int = 7
     step_size: float = 0.05
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
-    min_instances_per_node: int = 3
+    min_instances_per_node: int = 20
+    min_info_gain: float = 0.005
     max_bins: int = 32
     seed: int = 42
     checkpoint_interval: int = 10
-
-
-def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig()) -> GBTClassificationModel:
-    """Fit on rows with ``features`` (array<double>) and ``label`` (double)."""
+    rows_per_partition: int = 200_000
+
+
+def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig(),
+                   n_rows: int | None = None) -> GBTClassificationModel:
+    """Fit on rows with ``features`` (array<double>) and ``label`` (double).
+
+    Each boosting level is one pass over the data, so the fit runs on about
+    ``n_rows / rows_per_partition`` partitions: enough tasks for the cluster
+    at scale, few enough that small fits are not dominated by task overhead.
+    """
+    if n_rows is not None:
+        parts = max(1, -(-n_rows // cfg.rows_per_partition))
+        if parts < train.rdd.getNumPartitions():
+            train = train.coalesce(parts)
+        else:
+            train = train.repartition(parts)
     gbt = GBTClassifier(
         featuresCol="_fv", labelCol="label", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
         stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
         featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
-        maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=True,
+        minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=True,
         checkpointInterval=cfg.checkpoint_interval)
     return gbt.fit(train.select(array_to_vector("features").alias("_fv"), "label"))
 

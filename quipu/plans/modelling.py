@@ -60,11 +60,8 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     params = FT.scaler_params(scaler)
     rows = FT.transform_features(split, params, encoder).withColumn("label", F.col(LABEL).cast("double"))
     rows = write_and_reload(rows.select(*TRAINING_ROW_COLUMNS), f"{run}/training_rows")
-    fit_rows = rows.where(F.col("split") == "train").select("features", "label").persist()
-    try:
-        model = M.fit_classifier(fit_rows, cfg)
-    finally:
-        fit_rows.unpersist()
+    fit_rows = rows.where(F.col("split") == "train").select("features", "label")
+    model = M.fit_classifier(fit_rows, cfg, n_rows=fit_rows.count())
     test_pred = M.predict(model, rows.where(F.col("split") == "test"))
     _, metrics = evaluate(test_pred)
     row = metrics.first()
