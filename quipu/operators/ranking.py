@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipu.session import maybe_broadcast
+from quipu.session import maybe_broadcast, row_count_at_most
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -49,47 +49,57 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return out.withColumn(out_col, F.col("_local") + F.col("_off")).drop("_slice", "_local", "_off", "_w")
 
 
+SMALL_DISTINCT = 2_000_000
+
+
 def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float],
-                    group_cols: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Exact quantiles with linear interpolation (position q * (n - 1)).
-
-    Returns one row per (group, column_name) with ``n`` and ``q<i>`` columns
-    for each probability in ``probs`` (NULL when the column has no values).
-    NULL and NaN values are ignored.  Values are first counted per distinct
-    value (map-side combined), so a column with few distinct values costs
-    little, and a continuous column is ranked across all tasks.
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation (position q * (n - 1)) per column.
+
+    Returns one row per column with ``column_name``, ``n`` and ``q<i>`` for each
+    probability (NULL when the column has no values); NULL and NaN are ignored.
+    Values are first counted per distinct value (combined map-side).  When the
+    table of distinct values is small (at most ``SMALL_DISTINCT`` rows) the
+    running counts come from a window per column; otherwise from the
+    range-partitioned running totals, so no task ever holds a whole column.
+    The result is a handful of statistics and is returned as a local table.
     """
-    long = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in value_cols]) \
-             .unpivot(list(group_cols), list(value_cols), "column_name", "value")
-    keys = [*group_cols, "column_name"]
+    spark = df.sparkSession
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in value_cols]) \
+             .unpivot([], list(value_cols), "column_name", "value")
     counts = (long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-                  .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
-    targets = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        targets.append(sizes.select(*keys, F.lit(i).alias("_q"),
-                                    (F.floor(pos) + 1).alias("_lo"), (F.ceil(pos) + 1).alias("_hi"),
-                                    (pos - F.floor(pos)).alias("_frac")))
-    tgt = targets[0]
-    for t in targets[1:]:
-        tgt = tgt.unionByName(t)
-    ranked = running_totals(counts, keys, ["value"], "_cnt", "_cum", partitions)
-    ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_cnt"))
-    tgt = maybe_broadcast(tgt)
-    lo = ranked.join(tgt, keys).where((F.col("_start") < F.col("_lo")) & (F.col("_lo") <= F.col("_cum"))) \
-               .select(*keys, "_q", "_frac", F.col("value").alias("_vlo"))
-    hi = ranked.join(tgt, keys).where((F.col("_start") < F.col("_hi")) & (F.col("_hi") <= F.col("_cum"))) \
-               .select(*keys, "_q", F.col("value").alias("_vhi"))
-    qv = lo.join(hi, [*keys, "_q"]).select(
-        *keys, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_v"))
-    wide = qv.groupBy(*keys).pivot("_q", list(range(len(probs)))).agg(F.first("_v"))
-    for i in range(len(probs)):
-        wide = wide.withColumnRenamed(str(i), f"q{i}")
-    names = df.sparkSession.createDataFrame([(c,) for c in value_cols], "column_name string")
-    base = sizes if group_cols else names.join(sizes, "column_name", "left")
-    out = base.join(wide, keys, "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return out
+                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+                  .persist())
+    try:
+        if row_count_at_most(counts, SMALL_DISTINCT):
+            w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+            ranked = counts.withColumn("_cum", F.sum("_cnt").over(w))
+        else:
+            ranked = running_totals(counts, ["column_name"], ["value"], "_cnt", "_cum", partitions)
+        sizes = counts.groupBy("column_name").agg(F.sum("_cnt").alias("n"))
+        targets = []
+        for i, q in enumerate(probs):
+            pos = F.lit(float(q)) * (F.col("n") - 1)
+            targets.append(sizes.select("column_name", F.lit(i).alias("_q"), (F.floor(pos) + 1).alias("_lo"),
+                                        (F.ceil(pos) + 1).alias("_hi"), (pos - F.floor(pos)).alias("_frac")))
+        tgt = targets[0]
+        for t in targets[1:]:
+            tgt = tgt.unionByName(t)
+        start = F.col("_cum") - F.col("_cnt")
+        covers_lo = (start < F.col("_lo")) & (F.col("_lo") <= F.col("_cum"))
+        covers_hi = (start < F.col("_hi")) & (F.col("_hi") <= F.col("_cum"))
+        hits = ranked.join(F.broadcast(tgt), "column_name").where(covers_lo | covers_hi)
+        per_q = hits.groupBy("column_name", "_q", "_frac").agg(
+            F.max(F.when(covers_lo, F.col("value"))).alias("_vlo"),
+            F.max(F.when(covers_hi, F.col("value"))).alias("_vhi"))
+        value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
+        found = {(r.column_name, r._q): r.v for r in per_q.select("column_name", "_q", value.alias("v")).collect()}
+        n = {r.column_name: r.n for r in sizes.collect()}
+    finally:
+        counts.unpersist()
+    rows = [(c, int(n.get(c, 0)), *[found.get((c, i)) for i in range(len(probs))]) for c in value_cols]
+    ddl = "column_name string, n bigint, " + ", ".join(f"q{i} double" for i in range(len(probs)))
+    return spark.createDataFrame(rows, ddl)
 
 
 def smallest_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
