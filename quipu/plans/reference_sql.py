@@ -475,6 +475,34 @@ LOAD_LOANS_SQL = "SELECT loan_id, " + ", ".join(LOAN_COLS) + " FROM loan_history
 
 HEAD_SAMPLE_SQL = "SELECT loan_id, monto, EstadoCivil, Class_202309FM FROM loan_history ORDER BY loan_id LIMIT 1000"
 
+# --- profiles of the loan export ------------------------------------------------------
+
+LOAN_EXPORT_TYPES = {"loan_id": "bigint", **LOAN_COLUMN_TYPES, "AtrasoMaximo_202309FM": "int"}
+PROFILED = [c for c, t in LOAN_EXPORT_TYPES.items() if t in ("int", "double") and c != "loan_id"]
+
+
+def _missing(c: str) -> str:
+    t = LOAN_EXPORT_TYPES[c]
+    return f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''})"
+
+
+NULL_PROFILE_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_missing(c)} AS n_missing, count(*) AS n_rows FROM loan_history"
+    for c in LOAN_EXPORT_TYPES) + """)
+SELECT column_name, n_missing, round(100.0 * n_missing / n_rows, 2) AS pct,
+  CAST(sum(n_missing) OVER () AS BIGINT) AS total_missing FROM m"""
+
+
+def _profile(c: str) -> str:
+    x = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    return (f"SELECT '{c}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, "
+            f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
+            f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM loan_history")
+
+
+NUMERIC_PROFILE_SQL = " UNION ALL ".join(_profile(c) for c in PROFILED)
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     out = {}
