@@ -23,17 +23,18 @@ class BoostConfig:
     """Boosted-tree settings: 200 trees of depth 7, learning rate 0.05, 0.8 sampling.
 
     MLlib fits each leaf to the mean pseudo-residual (no Newton step, no L2
-    term), so it needs its own guards against overfitting: a minimum of 20
-    rows per node (a hessian weight of 3 is about 18 rows at p = 0.8) and a
-    minimum split gain on the variance scale.
+    term), so it needs its own guards against overfitting on a weak, noisy
+    label: at least 200 rows per node and a minimum split gain of 0.01 on the
+    variance scale.  The fit's partition count follows the row count only, so
+    a given table and seed always give the same model.
     """
     max_iter: int = 200
     max_depth: int = 7
     step_size: float = 0.05
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
-    min_instances_per_node: int = 20
-    min_info_gain: float = 0.005
+    min_instances_per_node: int = 200
+    min_info_gain: float = 0.01
     max_bins: int = 32
     seed: int = 42
     checkpoint_interval: int = 10
