@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipu.functions.columns import strip_ws
+from quipu.functions.columns import recode, strip_ws
 from quipu.sources.schemas import HIGH, LOW, MEDIUM, RISK_CLASSES
 
 RETRAIN_MIN_ROWS = 50
 RETRAIN_BELOW_ACCURACY = 75.0
+# Menu codes of console submissions and the class each stands for; anything else is LOW.
 CONSOLE_CODES = {"1": LOW, "2": MEDIUM, "3": HIGH}
 
 
@@ -69,9 +70,7 @@ def outcome_records(reports: DataFrame) -> DataFrame:
     console = F.col("channel") == F.lit("console")
 
     def decode(c: str):
-        code = strip_ws(F.col(c))
-        mapped = F.when(code == "1", F.lit(LOW)).when(code == "2", F.lit(MEDIUM)) \
-                  .when(code == "3", F.lit(HIGH)).otherwise(F.lit(LOW))
+        mapped = recode(strip_ws(F.col(c)), CONSOLE_CODES, LOW)
         return F.when(console, mapped).otherwise(F.col(c))
 
     pred, real = decode("prediccion"), decode("resultado")

@@ -12,6 +12,7 @@ from quipu.operators import decisions as D
 from quipu.operators import fuzzy as FZ
 from quipu.operators import regions as R
 from quipu.plans.regions import latest_anomaly
+from quipu.session import new_run_dir, write_and_reload
 from quipu.sources import tables
 from quipu.sources.schemas import RISK_CLASSES
 
@@ -45,9 +46,16 @@ def decode_form_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.select("application_id", A.decode_education(F.col("NivelInstruccion")).alias("NivelInstruccion"))
 
 
-def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range checks per application (NaN fails), listing every failed rule."""
-    checked = A.validate_applications(tables.load_applications_raw(spark, data_dir))
+def validate_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Range checks per application (NaN fails), listing every failed rule.
+
+    Writes the checked applications and routes the invalid ones, with their
+    errors, to a rejects table next to them.
+    """
+    path = out_dir or new_run_dir(spark, "validate_applications")
+    checked = write_and_reload(A.validate_applications(tables.load_applications_raw(spark, data_dir)),
+                               f"{path}/checked")
+    checked.where(~F.col("valido")).write.parquet(f"{path}/rejects")
     return checked.select("application_id", "valido", "errores")
 
 

@@ -62,5 +62,5 @@ def export_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Copy the log to CSV (header, quoted text) and return the export read back."""
     log = tables.load_feedback_log(spark, data_dir)
     path = out_dir or new_run_dir(spark, "export_feedback")
-    return write_csv(log, path, S.FEEDBACK_SCHEMA)
+    return write_csv(log, path, S.FEEDBACK_SCHEMA, quote_all=True)
 

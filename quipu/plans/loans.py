@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from quipu.session import new_run_dir, write_and_reload
 from quipu.sources import schemas as S
 from quipu.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Columns of the prepared table returned by ``prepare_loan_dataset``.
 PREPARED_COLUMNS = [
     "loan_id", "monto", "SalarioNormalizado", "ratio_deuda_ingreso", "MaxMontoInterno_normalizado",
@@ -158,6 +162,10 @@ def write_prepared(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Run the preparation, writing the deduplicated and the prepared tables."""
     loans = tables.load_loans(spark, data_dir, extra=(S.ARREARS,))
     deduped = write_and_reload(L.dedup_loans(loans, carry=(S.ARREARS,)), f"{path}/deduplicated")
+    n_in, n_out = loans.count(), deduped.count()
+    spark.createDataFrame([(n_in, n_out, n_in - n_out)], "input_rows long, output_rows long, removed long") \
+         .write.parquet(f"{path}/dedup_report")
+    log.info("loan dedup removed %d of %d rows", n_in - n_out, n_in)
     stats = L.loan_statistics(deduped)
     out = L.with_debt_income_ratio(deduped).crossJoin(F.broadcast(stats))
     out = L.with_minmax_prior_debt(out, stats)
