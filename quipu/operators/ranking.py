@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipu.session import maybe_broadcast, row_count_at_most
+from quipu.session import maybe_broadcast
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -58,9 +58,9 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
 
     Returns one row per column with ``column_name``, ``n`` and ``q<i>`` for each
     probability (NULL when the column has no values); NULL and NaN are ignored.
-    Values are first counted per distinct value (combined map-side).  When the
-    table of distinct values is small (at most ``SMALL_DISTINCT`` rows) the
-    running counts come from a window per column; otherwise from the
+    Values are first counted per distinct value (combined map-side).  When no
+    column has more than ``SMALL_DISTINCT`` distinct values the running counts
+    come from a window per column (one bounded task each); otherwise from the
     range-partitioned running totals, so no task ever holds a whole column.
     The result is a handful of statistics and is returned as a local table.
     """
@@ -71,7 +71,8 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
                   .persist())
     try:
-        if row_count_at_most(counts, SMALL_DISTINCT):
+        widest = counts.groupBy("column_name").count().agg(F.max("count").alias("m")).first().m or 0
+        if widest <= SMALL_DISTINCT:
             w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
             ranked = counts.withColumn("_cum", F.sum("_cnt").over(w))
         else:

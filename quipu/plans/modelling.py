@@ -29,6 +29,7 @@ from quipu.sources.schemas import LABEL
 TRAINING_ROW_COLUMNS = ["loan_id", LABEL, "label", "split", "EstadoCivil", "EstadoCivil_encoded",
                         *FT.SCALED_FEATURES, *FT.CODED_FEATURES, "features"]
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+PREDICTION_COLUMNS = ["loan_id", LABEL, "label", "split", "prediccion", "p_alto", "p_bajo"]
 
 _lock = threading.Lock()
 _bundles: dict[tuple, str] = {}
@@ -62,7 +63,9 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     rows = write_and_reload(rows.select(*TRAINING_ROW_COLUMNS), f"{run}/training_rows")
     fit_rows = rows.where(F.col("split") == "train").select("features", "label")
     model = M.fit_classifier(fit_rows, cfg, n_rows=fit_rows.count())
-    test_pred = M.predict(model, rows.where(F.col("split") == "test"))
+    test_pred = write_and_reload(
+        M.predict(model, rows.where(F.col("split") == "test")).select(*PREDICTION_COLUMNS),
+        f"{run}/test_predictions")
     _, metrics = evaluate(test_pred)
     row = metrics.first()
     metrics_long = spark.createDataFrame([(m, row[m]) for m in METRIC_NAMES], "metric string, value double")
@@ -123,7 +126,8 @@ def predict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions(spark, data_dir).where(F.col("split") == "test")
+    """Hold-out predictions the training job wrote with its bundle."""
+    return spark.read.parquet(f"{bundle_path(spark, data_dir)}/test_predictions")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:

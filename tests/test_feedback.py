@@ -1,4 +1,4 @@
-"""Feedback metrics: the outcomes recorded by the original service, and thresholds."""
+"""Feedback metrics: a recorded outcome log, and the retraining thresholds."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ import pytest
 
 from quipu.operators.feedback import accuracy, crosstab, outcome_records, retrain_dataset, retrain_signal
 
-# (predicted, real) of the eleven evaluations the original service logged.
+# (predicted, real) of eleven logged evaluations with known outcomes.
 RECORDED = ([("ALTO_RIESGO", "ALTO_RIESGO")] * 3 + [("BAJO_RIESGO", "BAJO_RIESGO")] * 5
             + [("BAJO_RIESGO", "MEDIO_RIESGO")] + [("MEDIO_RIESGO", "MEDIO_RIESGO")] * 2)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quipu.operators.applications import prepare_applications
 from quipu.operators.fuzzy import _centroid, with_band, with_fuzzy_score
 
-# Applicant inputs recorded with their scores by the original service:
+# Applicant inputs and the scores recorded for them in the service's decision log:
 # amount, income, months banked, over-indebtedness score, prior debt, covid, score.
 RECORDED = [
     (2300, 1200, 6, 700, 1200, 0.0, 50.3372317494941),
