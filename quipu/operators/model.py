@@ -24,7 +24,7 @@ class BoostConfig:
 
     MLlib fits each leaf to the mean pseudo-residual (no Newton step, no L2
     term), so it needs its own guards against overfitting on a weak, noisy
-    label: at least 200 rows per node and a minimum split gain of 0.01 on the
+    label: at least 200 rows per node and a minimum split gain of 0.003 on the
     variance scale.  The fit's partition count follows the row count only, so
     a given table and seed always give the same model.
     """
@@ -34,7 +34,7 @@ class BoostConfig:
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
     min_instances_per_node: int = 200
-    min_info_gain: float = 0.01
+    min_info_gain: float = 0.003
     max_bins: int = 32
     seed: int = 42
     checkpoint_interval: int = 10
@@ -59,7 +59,7 @@ def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig(),
         featuresCol="_fv", labelCol="label", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
         stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
         featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
-        minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=True,
+        minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=False,
         checkpointInterval=cfg.checkpoint_interval)
     return gbt.fit(train.select(array_to_vector("features").alias("_fv"), "label"))
 
