@@ -34,6 +34,7 @@ UNSEEN_CODE = -1
 MAX_CATEGORIES = 10_000
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
+ROWS_PER_SPLIT_BUCKET = 1_000_000
 
 
 def stratified_split(df: DataFrame, id_col: str = "loan_id", label_col: str = LABEL,
@@ -44,10 +45,18 @@ def stratified_split(df: DataFrame, id_col: str = "loan_id", label_col: str = LA
     depends only on the ids and the seed, never on partitioning.
     """
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
-    k = keyed.groupBy(label_col).agg(ceil_share(F.count(F.lit(1)), test_share).alias("_k"))
-    flagged = smallest_per_group(keyed, [label_col], ["_h", id_col], k, "_k", "_test")
+    k = keyed.groupBy(label_col).agg(ceil_share(F.count(F.lit(1)), test_share).alias("_k"),
+                                     F.count(F.lit(1)).alias("_n")).collect()
+    k_df = df.sparkSession.createDataFrame([(r[label_col], r._k) for r in k],
+                                           f"{label_col} {dict(df.dtypes)[label_col]}, _k long")
+    largest = max([r._n for r in k], default=0)
+    bits = max(0, min(20, (largest // ROWS_PER_SPLIT_BUCKET).bit_length()))
+    # Bucket = top bits of the hash with its sign bit flipped, which rise with the signed hash.
+    sign_flipped = F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)))
+    keyed = keyed.withColumn("_hb", F.shiftrightunsigned(sign_flipped, 64 - bits) if bits else F.lit(0))
+    flagged = smallest_per_group(keyed, [label_col], ["_h", id_col], k_df, "_k", "_test", bucket_col="_hb")
     return flagged.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))) \
-                  .drop("_h", "_test")
+                  .drop("_h", "_hb", "_test")
 
 
 def category_key(c: str):

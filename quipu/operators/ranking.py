@@ -1,11 +1,14 @@
 """Exact ranks, running totals and quantiles without a single-task window.
 
 A window ``OVER (ORDER BY x)`` with no partition moves every row into one
-task.  Instead the rows are range-partitioned on (group, order) so each task
-holds one contiguous slice; each task computes local running sums, the
-per-slice totals (one row per slice and group) give each slice its offset,
-and a broadcast join of those offsets turns local sums into global ones.
-The offset table has at most ``partitions x groups`` rows.
+task.  Instead every row gets a bucket that is a pure function of the row
+and monotone in the order (a seeded-hash prefix, or the number of bucket
+bounds below its value, with the bounds computed once and kept as a small
+local table).  Each (group, bucket) is ranked in its own task; per-bucket
+totals (one row per group and bucket) give each bucket its offset, and a
+broadcast join of those offsets turns local sums into global ones.  Because
+buckets depend on the data only, recomputing any part of the plan (a lost
+executor, a re-planned branch) gives the same ranks.
 """
 
 from __future__ import annotations
@@ -17,36 +20,62 @@ from pyspark.sql import functions as F
 
 from quipu.session import maybe_broadcast
 
+APPROX_ACCURACY = 10_000
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def value_buckets(df: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int) -> DataFrame:
+    """Add ``_bucket`` = number of per-group bounds strictly below the value.
+
+    The bounds are approximate quantiles of the value, collected once (at most
+    groups x buckets numbers) and joined back as a local table, so the bucket
+    of a row never changes between recomputations.
+    """
+    spark = df.sparkSession
+    probs = [i / buckets for i in range(1, buckets)]
+    if not probs:
+        return df.withColumn("_bucket", F.lit(0))
+    agg = df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(value_col).cast("double"), probs, APPROX_ACCURACY).alias("_bounds"))
+    rows = agg.collect()
+    schema = agg.schema
+    bounds = spark.createDataFrame(rows, schema)
+    joined = df.join(F.broadcast(bounds), list(group_cols)) if group_cols else df.crossJoin(F.broadcast(bounds))
+    below = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value_col).cast("double")))
+    return joined.withColumn("_bucket", below).drop("_bounds")
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                   weight: str | Column, out_col: str = "cum",
-                   partitions: int | None = None) -> DataFrame:
+                   weight: str | Column, out_col: str = "cum", buckets: int | None = None,
+                   bucket_col: str | None = None) -> DataFrame:
     """Add ``out_col`` = running sum of ``weight`` within each group in the given order.
 
-    The order must be total (unique within a group) for the sums to be
-    deterministic; ties are summed in an unspecified order.
+    ``bucket_col``, when given, must be non-decreasing along the order within a
+    group; otherwise buckets come from the first order column's value.  The
+    order must be total within a group for the sums to be deterministic.
     """
     w = F.col(weight) if isinstance(weight, str) else weight
-    n = _partitions(df, partitions)
-    ranged = (df.withColumn("_w", w)
-                .repartitionByRange(n, *group_cols, *order_cols)
-                .withColumn("_slice", F.spark_partition_id()))
-    local = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(
+    df = df.withColumn("_w", w)
+    if bucket_col is None:
+        first = order_cols[0]
+        if not isinstance(first, str):
+            raise ValueError("without a bucket column the first order column must be a column name")
+        df = value_buckets(df, group_cols, first, _buckets(df, buckets))
+        bucket_col = "_bucket"
+    local = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local", F.sum("_w").over(local))
-    totals = ranged.groupBy("_slice", *group_cols).agg(F.sum("_w").alias("_tot"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))) \
-                    .drop("_tot")
-    out = ranged.join(maybe_broadcast(offsets), ["_slice", *group_cols])
-    return out.withColumn(out_col, F.col("_local") + F.col("_off")).drop("_slice", "_local", "_off", "_w")
+    ranked = df.withColumn("_local", F.sum("_w").over(local))
+    totals = df.groupBy(*group_cols, bucket_col).agg(F.sum("_w").alias("_tot"))
+    before = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    out = ranked.join(maybe_broadcast(offsets), [*group_cols, bucket_col])
+    out = out.withColumn(out_col, F.col("_local") + F.col("_off")).drop("_local", "_off", "_w")
+    return out.drop("_bucket") if bucket_col == "_bucket" else out
 
 
 SMALL_DISTINCT = 2_000_000
@@ -104,13 +133,13 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
 
 
 def smallest_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                       k: DataFrame, k_col: str, flag_col: str,
-                       partitions: int | None = None) -> DataFrame:
+                       k: DataFrame, k_col: str, flag_col: str, bucket_col: str | None = None,
+                       buckets: int | None = None) -> DataFrame:
     """Flag, within each group, the ``k`` rows first in the given (total) order.
 
     ``k`` holds one row per group with the count in ``k_col``.
     """
-    ranked = running_totals(df, group_cols, order_cols, F.lit(1), "_rank", partitions)
+    ranked = running_totals(df, group_cols, order_cols, F.lit(1), "_rank", buckets, bucket_col)
     ranked = ranked.join(maybe_broadcast(k), list(group_cols), "left")
     return ranked.withColumn(flag_col, F.col("_rank") <= F.coalesce(F.col(k_col), F.lit(0))) \
                  .drop("_rank", k_col)

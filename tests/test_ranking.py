@@ -36,7 +36,7 @@ def test_even_count_median_is_mean_of_middles(spark):
 
 def test_running_totals_across_partitions(spark):
     df = spark.range(0, 1000).selectExpr("id % 3 AS g", "id AS o", "1 AS w")
-    out = running_totals(df, ["g"], ["o"], "w", "cum", partitions=7).collect()
+    out = running_totals(df, ["g"], ["o"], "w", "cum", buckets=7).collect()
     by_group = {}
     for r in sorted(out, key=lambda r: (r.g, r.o)):
         by_group[r.g] = by_group.get(r.g, 0) + 1
@@ -69,3 +69,25 @@ def test_auc_matches_brute_force(spark):
 def test_auc_single_label_is_null(spark):
     df = spark.createDataFrame([(0.3, 1), (0.6, 1)], "p double, y int")
     assert mann_whitney_auc(df, "p", "y").first().roc_auc is None
+
+
+def test_split_exact_with_many_hash_buckets(spark, monkeypatch):
+    import quipu.operators.features as FT
+    monkeypatch.setattr(FT, "ROWS_PER_SPLIT_BUCKET", 50)
+    rows = [(i, 1 if i % 4 else 0) for i in range(1, 4001)]
+    df = spark.createDataFrame(rows, "loan_id long, Class_202309FM int")
+    a = {r.loan_id: r.split for r in stratified_split(df.repartition(4)).collect()}
+    b = {r.loan_id: r.split for r in stratified_split(df.repartition(9)).collect()}
+    assert a == b
+    for label in (0, 1):
+        ids = [i for i, lab in rows if lab == label]
+        assert sum(1 for i in ids if a[i] == "test") == -(-len(ids) * 2 // 10)
+
+
+def test_running_totals_many_value_buckets(spark):
+    df = spark.range(0, 5000).selectExpr("id % 2 AS g", "(id * 7919) % 5000 AS o", "id % 3 AS w")
+    out = running_totals(df, ["g"], ["o"], "w", "cum", buckets=23).collect()
+    acc = {}
+    for r in sorted(out, key=lambda r: (r.g, r.o)):
+        acc[r.g] = acc.get(r.g, 0) + r.w
+        assert r.cum == acc[r.g]
