@@ -91,3 +91,16 @@ def test_running_totals_many_value_buckets(spark):
     for r in sorted(out, key=lambda r: (r.g, r.o)):
         acc[r.g] = acc.get(r.g, 0) + r.w
         assert r.cum == acc[r.g]
+
+
+def test_exact_quantiles_bucketed_path(spark, monkeypatch):
+    import quipu.operators.ranking as RK
+    monkeypatch.setattr(RK, "SMALL_DISTINCT", 10)
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=3001).round(3)
+    y = rng.integers(0, 40, size=3001).astype(float)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    got = {r.column_name: r for r in RK.exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], partitions=9).collect()}
+    for name, values in (("x", x), ("y", y)):
+        for i, q in enumerate([0.25, 0.5, 0.75]):
+            assert got[name][f"q{i}"] == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
