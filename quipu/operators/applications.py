@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipu.functions.columns import clip, safe_ratio
+from quipu.functions.columns import clip, recode, safe_ratio, strip_ws
 
 DEFAULT_COVID = 0.3
 DEFAULT_TEMPERATURE = 0.0
@@ -57,6 +57,16 @@ def prepare_applications(df: DataFrame) -> DataFrame:
     return df.withColumns(new)
 
 
+# Marital status codes of the entry form, 1-5; anything else is SOLTERO.
+MARITAL_CODES = {"1": "SOLTERO", "2": "CASADO", "3": "DIVORCIADO", "4": "VIUDO", "5": "CONVIVIENTE"}
+MARITAL_CODE_DEFAULT = "SOLTERO"
+
+
+def decode_marital_code(c: Column) -> Column:
+    """Form-entered marital code (1-5, surrounding spaces ignored) to its status name."""
+    return recode(strip_ws(c.cast("string")), MARITAL_CODES, MARITAL_CODE_DEFAULT)
+
+
 def decode_education(c: Column) -> Column:
     """Education code 1-8 as given; anything else (NULL, 0, 11, ...) becomes 4."""
     return F.when(c.between(1, 8), c.cast("int")).otherwise(F.lit(DEFAULT_EDUCATION))

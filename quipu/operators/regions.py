@@ -64,13 +64,27 @@ def _location_counts(cases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"))
 
 
-def intensity_from_location_counts(per_location: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per region: summed counts (``_n``) of locations whose upper-cased text contains
-    the upper-cased, stripped region name; intensity min(n / 100000, 1), or 0.3 for 0."""
+def intensity_from_location_counts(per_location: DataFrame, regions: DataFrame,
+                                   match: str = "substring") -> DataFrame:
+    """Per region: summed counts (``_n``) of matching locations; intensity
+    min(n / 100000, 1), or 0.3 for 0.
+
+    ``match='substring'``: the upper-cased location contains the upper-cased,
+    stripped region name (so a name inside a longer name also counts).
+    ``match='exact'``: the upper-cased, stripped location equals the name
+    (an equi-join, so each location counts for at most one region).
+    """
     dims = require_small(regions.select("region", "position"), "regions", MAX_REGIONS)
-    locs = per_location.withColumn("_loc", F.upper("DEPARTAMENTO"))
     key = F.upper(strip_ws(F.col("region")))
-    matched = locs.join(dims, F.col("_loc").contains(key)).groupBy("region").agg(F.sum("_n").alias("n"))
+    if match == "exact":
+        locs = per_location.withColumn("_loc", strip_ws(F.upper("DEPARTAMENTO")))
+        cond = F.col("_loc") == key
+    elif match == "substring":
+        locs = per_location.withColumn("_loc", F.upper("DEPARTAMENTO"))
+        cond = F.col("_loc").contains(key)
+    else:
+        raise ValueError(f"unknown match mode {match!r}")
+    matched = locs.join(dims, cond).groupBy("region").agg(F.sum("_n").alias("n"))
     out = regions.select("region", "position").join(maybe_broadcast(matched), "region", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return out.select(
@@ -79,9 +93,9 @@ def intensity_from_location_counts(per_location: DataFrame, regions: DataFrame)
          .otherwise(F.lit(NO_MATCH_INTENSITY)).alias("intensity"))
 
 
-def region_case_intensity(cases: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per region: case rows whose upper-cased location contains the region name."""
-    return intensity_from_location_counts(_location_counts(cases), regions)
+def region_case_intensity(cases: DataFrame, regions: DataFrame, match: str = "substring") -> DataFrame:
+    """Per region: case rows whose location matches the region name (see ``match``)."""
+    return intensity_from_location_counts(_location_counts(cases), regions, match)
 
 
 def region_case_stats(cases: DataFrame, regions: DataFrame) -> DataFrame:

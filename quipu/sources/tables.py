@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quipu.functions.columns import nan_to_null, parse_date
 from quipu.sources import schemas as S
+from quipu.sources.sinks import CSV_OPTIONS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -115,3 +116,51 @@ def load_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "feedback_log")
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.FEEDBACK_SCHEMA.fields])
+
+
+def application_schema_ddl() -> str:
+    """Typed columns of an application batch (the applicant fields plus ids and factors)."""
+    fields = {"application_id": "bigint", "received_at": "timestamp_ntz"}
+    for c in ["monto", "PlazoReal", "TasaEfectiva", "EdadDesembolsoNormalizada", "SalarioNormalizado",
+              "Dependientes", "NivelInstruccion", "EstadoCivil", "Sexo", "iAntiguedadBancarizado",
+              "MaxMontoInterno", "ScoreOriginacionMicro", "Score_Sobreendeudamiento",
+              "Bal_TotalActivosNormalizado", "NetoIngresosNegocioNormalizado",
+              "LiquidezDisponibleNormalizado", "SegmentoCartera", "apoyogobierno", "IdOficinaDesembolso"]:
+        fields[c] = S.LOAN_COLUMN_TYPES[c]
+    fields.update({"covid_intensity": "double", "temperatura_anomalia": "double", "departamento": "string"})
+    return ", ".join(f"{k} {v}" for k, v in fields.items())
+
+
+def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A comma-separated application file with a header, unvalidated.
+
+    Columns are bound by header name; values that do not parse as their type
+    become NULL, absent columns are NULL, and extra columns are kept as text.
+    """
+    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    fields = [item.split(" ") for item in application_schema_ddl().split(", ")]
+    typed = [(F.col(name).try_cast(kind) if name in raw.columns else F.lit(None).cast(kind)).alias(name)
+             for name, kind in fields]
+    known = {name for name, _ in fields}
+    return raw.select(*typed, *[F.col(c) for c in raw.columns if c not in known])
+
+
+def read_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feedback log kept as CSV (header, double-quote escaping); a header-only file is empty."""
+    return spark.read.options(**CSV_OPTIONS).schema(S.FEEDBACK_SCHEMA).csv(path)
+
+
+# Applicant fields read back from a logged payload (JSON or a Python-style dict).
+CLIENT_DATA_DDL = ("monto double, PlazoReal int, TasaEfectiva double, EdadDesembolsoNormalizada int, "
+                   "SalarioNormalizado double, EstadoCivil string, iAntiguedadBancarizado int, "
+                   "Score_Sobreendeudamiento int, covid_intensity double")
+
+
+def parse_client_data(c: str = "datos_cliente"):
+    """Struct of applicant fields from a logged payload; 'None', 'nan' or junk give NULL.
+
+    Python-style dicts use single quotes, which the JSON reader accepts.
+    """
+    text = F.col(c)
+    ok = text.startswith("{")
+    return F.when(ok, F.from_json(text, CLIENT_DATA_DDL, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}))
