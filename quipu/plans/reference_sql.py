@@ -503,6 +503,19 @@ def _profile(c: str) -> str:
 NUMERIC_PROFILE_SQL = " UNION ALL ".join(_profile(c) for c in PROFILED)
 
 
+REGION_FACTOR_TABLE_SQL = REGION_FACTOR_EXPORT_SQL
+
+DEDUP_REPORT_SQL = f"""WITH {DEDUP_CTE}
+SELECT (SELECT count(*) FROM loan_history) AS input_rows, (SELECT count(*) FROM dd) AS output_rows,
+  (SELECT count(*) FROM loan_history) - (SELECT count(*) FROM dd) AS removed"""
+
+LOADED_TYPES = {"loan_id": "bigint", **LOAN_COLUMN_TYPES}
+
+LOAN_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "") + ") AS n_missing, count(*) AS n_rows FROM loan_history"
+    for c, t in LOADED_TYPES.items())
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     out = {}
