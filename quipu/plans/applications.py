@@ -70,13 +70,15 @@ def application_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_table(spark, data_dir, "applications")
     fails = A.rule_failures(raw)
     fields = raw.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct("application_id").alias("_ids")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         is_dbl = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         miss = (F.col(f.name).isNull() | F.isnan(f.name)) if is_dbl else F.col(f.name).isNull()
         aggs.append(F.count_if(miss).alias(f"m{i}"))
         aggs.append(F.count_if(fails[f.name]).alias(f"r{i}") if f.name in fails else F.lit(0).alias(f"r{i}"))
-    wide = raw.agg(*aggs)
+    # Distinct ids in their own narrow aggregate: a distinct inside the wide one would expand every row.
+    ids = raw.select("application_id").distinct().agg(F.count(F.lit(1)).alias("_ids"))
+    wide = raw.agg(*aggs).crossJoin(ids)
     stack = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").cast("long").alias("n_null"),
                  F.col(f"r{i}").cast("long").alias("n_fuera_rango")) for i, f in enumerate(fields)]))

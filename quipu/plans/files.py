@@ -33,11 +33,17 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 
 
 def repair_loan_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair every raw line and write one UTF-8 text folder per input file."""
+    """Repair every raw line and write one UTF-8 text folder per input file.
+
+    Part files of a folder, taken in name order, hold the file's lines in order.
+    """
     path = out_dir or new_run_dir(spark, "repair_loan_file")
     lines = tables.read_table(spark, data_dir, "loan_file_lines").dropDuplicates(["file_name", "line_no"])
     repaired = write_and_reload(repair_lines(lines), f"{path}/lines")
-    ordered = repaired.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    # Range partitioning keeps each file's lines in order across part files and splits a
+    # very large file over several tasks instead of sending it to one.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = repaired.repartitionByRange(n, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     write_text_lines(ordered.select("file_name", "text"), f"{path}/text", "file_name")
     return repaired
 

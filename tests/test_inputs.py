@@ -129,3 +129,20 @@ def test_region_matching_substring_names(spark):
     assert inten == {"PAMPA": 3, "PAMPAGRANDE": 2, "LIMA": 1}
     stats = {r.region: r.casos for r in region_case_stats(cases, regions).collect()}
     assert stats == {"PAMPA": 1, "PAMPAGRANDE": 0, "LIMA": 1}
+
+
+def test_repaired_text_folders_keep_line_order(spark, sf001, tmp_path):
+    import glob
+    import os
+
+    from quipu.plans.files import repair_loan_file
+    out = str(tmp_path / "repair")
+    lines = repair_loan_file(spark, sf001, out_dir=out)
+    for folder in glob.glob(os.path.join(out, "text", "file_name=*")):
+        name = folder.split("file_name=", 1)[1]
+        text = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with open(part, encoding="utf-8") as fh:
+                text += fh.read().splitlines()
+        want = [r.text for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        assert text == want
