@@ -59,6 +59,14 @@ def accuracy_by_month(log: DataFrame) -> DataFrame:
     return agg.withColumn("accuracy", F.lit(100.0) * F.col("correctas") / F.col("total"))
 
 
+def accuracy_by_month_and_class(log: DataFrame) -> DataFrame:
+    """Accuracy per feedback month and predicted class, to see which class drifts first."""
+    mes = F.trunc(F.col("fecha_feedback"), "month").cast("date")
+    agg = log.groupBy(mes.alias("mes"), "prediccion_sistema").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("correcto")).alias("correctas"))
+    return agg.withColumn("accuracy", F.lit(100.0) * F.col("correctas") / F.col("total"))
+
+
 def retrain_dataset(log: DataFrame, min_rows: int = RETRAIN_MIN_ROWS) -> DataFrame:
     """The whole log when it holds at least ``min_rows`` rows, else no rows."""
     n = log.agg(F.count(F.lit(1)).alias("_rows"))

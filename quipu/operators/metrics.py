@@ -86,3 +86,15 @@ def baseline_lift(conf: DataFrame) -> DataFrame:
     model = _div(F.col("n00") + F.col("n11"), n)
     return c.select(base.alias("baseline"), model.alias("modelo")).withColumn(
         "mejora_pct", F.try_divide(F.col("modelo") - F.col("baseline"), F.col("baseline")) * F.lit(100.0))
+
+
+def calibration(pred: DataFrame, prob_col: str = "p_bajo", label_col: str = "label",
+                bins: int = 10) -> DataFrame:
+    """Per probability bin of width 1/bins: rows, mean predicted probability of
+    label 1 and the observed share of label 1 (a probability of 1 falls in the top bin)."""
+    b = F.least(F.floor(F.col(prob_col) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return pred.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(prob_col).alias("p_media"),
+        F.avg(F.col(label_col).cast("double")).alias("tasa_observada")).select(
+        "bin", (F.col("bin") / F.lit(float(bins))).alias("p_desde"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("p_hasta"), "n", "p_media", "tasa_observada")

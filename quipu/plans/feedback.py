@@ -36,6 +36,11 @@ def feedback_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return FB.accuracy_by_month(tables.load_feedback_log(spark, data_dir))
 
 
+def feedback_drift_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly accuracy of past decisions split by the predicted class."""
+    return FB.accuracy_by_month_and_class(tables.load_feedback_log(spark, data_dir))
+
+
 def append_feedback(log_path: str, records: DataFrame) -> None:
     """Append records to the feedback-log table (union-all; nothing deduplicated)."""
     cols = [f.name for f in S.FEEDBACK_SCHEMA.fields]

@@ -151,6 +151,11 @@ def baseline_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.baseline_lift(MT.confusion(_test_predictions(spark, data_dir)))
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed repayment share against predicted probability, per 0.1-wide bin of the test rows."""
+    return MT.calibration(_test_predictions(spark, data_dir))
+
+
 def top_features(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most important features (ties by name), ranked 1..n."""
     imp = spark.read.parquet(f"{bundle_path(spark, data_dir)}/importances")

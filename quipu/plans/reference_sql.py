@@ -516,6 +516,11 @@ LOAN_QUALITY_REPORT_SQL = " UNION ALL ".join(
     + (f" OR isnan({c})" if t == "double" else "") + ") AS n_missing, count(*) AS n_rows FROM loan_history"
     for c, t in LOADED_TYPES.items())
 
+FEEDBACK_DRIFT_BY_CLASS_SQL = """SELECT CAST(date_trunc('month', fecha_feedback) AS DATE) AS mes, prediccion_sistema,
+  count(*) AS total, count(*) FILTER (WHERE correcto) AS correctas,
+  100.0 * count(*) FILTER (WHERE correcto) / count(*) AS accuracy
+FROM feedback_log GROUP BY ALL"""
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     out = {}

@@ -63,3 +63,17 @@ def test_unseen_category_and_missing_feature(spark):
     assert params["monto"] == (2.0, 1.0) and params["Sexo"] == (5.0, 0.0)
     out = FT.apply_scaler(spark.createDataFrame([(3.0, 5.0)], "monto double, Sexo double"), params).first()
     assert (out.monto, out.Sexo) == (1.0, 0.0)
+
+
+def test_calibration_matches_pandas(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    p = np.append(rng.random(500), [1.0, 0.0, 0.1])
+    y = (rng.random(503) < p).astype(int)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(p, y)], "p_bajo double, label double")
+    got = {r.bin: r for r in MT.calibration(df).collect()}
+    bins = np.minimum(np.floor(p * 10), 9).astype(int)
+    for b in np.unique(bins):
+        sel = bins == b
+        assert got[b].n == sel.sum()
+        assert got[b].p_media == pytest.approx(p[sel].mean()) and got[b].tasa_observada == pytest.approx(y[sel].mean())
