@@ -82,8 +82,17 @@ def bundle_path(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.Boost
         return _bundles[key]
 
 
+_loaded: dict[tuple, M.ModelBundle] = {}
+
+
 def load(spark: SparkSession, data_dir: str) -> M.ModelBundle:
-    return M.load_bundle(spark, bundle_path(spark, data_dir))
+    """The bundle for ``data_dir``, loaded once per session (a 200-tree load takes seconds)."""
+    path = bundle_path(spark, data_dir)
+    key = (id(spark), spark.sparkContext.applicationId, path)
+    with _lock:
+        if key not in _loaded:
+            _loaded[key] = M.load_bundle(spark, path)
+        return _loaded[key]
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
