@@ -29,36 +29,53 @@ NO_RULE_SCORE = 50.0
 _CUTS = [ft.cut_column(t) for t in ft.OUTPUT_TERMS]
 
 
-def _centroid(cuts: np.ndarray) -> np.ndarray:
-    """Centroid per row of an (n, 5) array of output-term cuts."""
-    n = cuts.shape[0]
-    tri = np.array(list(ft.OUTPUT_TERMS.values()), dtype=float)  # (5, 3)
+def centroid_function(triangles: np.ndarray, no_rule: float = NO_RULE_SCORE):
+    """A pure-NumPy centroid over an (n, k) array of cuts for k output triangles.
+
+    The returned closure refers only to NumPy and the given arrays, so Spark
+    ships it to the Python workers by value: executors need no copy of this
+    package to run it.
+    """
+    tri = np.asarray(triangles, dtype=float)
     a, b, c = tri[:, 0], tri[:, 1], tri[:, 2]
-    grid = np.broadcast_to(np.arange(101, dtype=float), (n, 101))
-    left = a + cuts * (b - a)
-    right = c - cuts * (c - b)
-    knots = np.sort(np.concatenate([grid, left, right], axis=1), axis=1)  # (n, K)
-    x = knots[:, :, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rise = np.where(a == b, np.where(x < a, 0.0, 1.0), (x - a) / np.where(a == b, 1.0, b - a))
-        fall = np.where(b == c, np.where(x > c, 0.0, 1.0), (c - x) / np.where(b == c, 1.0, c - b))
-    degree = np.maximum(0.0, np.minimum(rise, fall))
-    y = np.max(np.minimum(cuts[:, None, :], degree), axis=2)  # (n, K)
-    x1, x2 = knots[:, :-1], knots[:, 1:]
-    y1, y2 = y[:, :-1], y[:, 1:]
-    dx = x2 - x1
-    area = np.sum(dx * (y1 + y2) / 2.0, axis=1)
-    moment = np.sum(dx * (x1 * (2.0 * y1 + y2) + x2 * (y1 + 2.0 * y2)) / 6.0, axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        score = np.where(area > 0, moment / np.where(area > 0, area, 1.0), NO_RULE_SCORE)
-    return score
-
-
-@pandas_udf(T.DoubleType())
-def centroid_udf(w1: pd.Series, w2: pd.Series, w3: pd.Series, w4: pd.Series,
-                 w5: pd.Series) -> pd.Series:
-    cuts = np.column_stack([w.to_numpy(dtype=float) for w in (w1, w2, w3, w4, w5)])
-    return pd.Series(_centroid(cuts))
+    flat_left, flat_right = a == b, b == c
+    rise_den, fall_den = np.where(flat_left, 1.0, b - a), np.where(flat_right, 1.0, c - b)
+
+    def centroid(cuts: np.ndarray) -> np.ndarray:
+        n = cuts.shape[0]
+        grid = np.broadcast_to(np.arange(101, dtype=float), (n, 101))
+        knots = np.sort(np.concatenate([grid, a + cuts * (b - a), c - cuts * (c - b)], axis=1), axis=1)
+        x = knots[:, :, None]
+        rise = np.where(flat_left, np.where(x < a, 0.0, 1.0), (x - a) / rise_den)
+        fall = np.where(flat_right, np.where(x > c, 0.0, 1.0), (c - x) / fall_den)
+        degree = np.maximum(0.0, np.minimum(rise, fall))
+        y = np.max(np.minimum(cuts[:, None, :], degree), axis=2)
+        x1, x2, y1, y2 = knots[:, :-1], knots[:, 1:], y[:, :-1], y[:, 1:]
+        dx = x2 - x1
+        area = np.sum(dx * (y1 + y2) / 2.0, axis=1)
+        moment = np.sum(dx * (x1 * (2.0 * y1 + y2) + x2 * (y1 + 2.0 * y2)) / 6.0, axis=1)
+        return np.where(area > 0, moment / np.where(area > 0, area, 1.0), no_rule)
+
+    return centroid
+
+
+OUTPUT_TRIANGLES = np.array(list(ft.OUTPUT_TERMS.values()), dtype=float)
+_centroid = centroid_function(OUTPUT_TRIANGLES)
+
+
+def make_centroid_udf(triangles: np.ndarray = OUTPUT_TRIANGLES):
+    """Vectorised (Arrow) UDF of the centroid of five cut columns."""
+    centroid = centroid_function(triangles)
+
+    def centroid_batch(w1: pd.Series, w2: pd.Series, w3: pd.Series, w4: pd.Series,
+                       w5: pd.Series) -> pd.Series:
+        cuts = np.column_stack([w.to_numpy(dtype=float) for w in (w1, w2, w3, w4, w5)])
+        return pd.Series(centroid(cuts))
+
+    return pandas_udf(centroid_batch, T.DoubleType())
+
+
+centroid_udf = make_centroid_udf()
 
 
 def with_memberships(df: DataFrame) -> DataFrame:
