@@ -104,30 +104,52 @@ def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
                        "fuzzy_clase", "fuzzy_confianza", "fuzzy_score")
 
 
-def regional_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hybrid decisions where a named region supplies both external factors."""
-    bundle = modelling.load(spark, data_dir)
-    apps = tables.load_application_batch(spark, data_dir)
-    resolved = external_factors(spark, data_dir, apps)
+REGIONAL_COLUMNS = ["application_id", "fuente_datos", "covid_intensity", "temperatura_anomalia",
+                    "clase", "confianza", "score_difuso"]
+
+
+def regional_scores(resolved: DataFrame, app_columns: list[str], bundle: M.ModelBundle) -> DataFrame:
+    """Hybrid decisions from applications whose region factors are resolved.
+
+    ``resolved`` carries ``_covid`` and ``_anomalia`` (see ``external_factors``);
+    a row with a named ``departamento`` takes them in place of its own static
+    factors and is marked TIEMPO_REAL, the rest keep theirs (ESTATICOS).
+    """
     live = F.col("departamento").isNotNull()
     apps = resolved.select(
-        *[c for c in apps.columns if c not in ("covid_intensity", "temperatura_anomalia")],
+        *[c for c in app_columns if c not in ("covid_intensity", "temperatura_anomalia")],
         F.when(live, F.col("_covid")).otherwise(F.col("covid_intensity")).alias("covid_intensity"),
         F.when(live, F.col("_anomalia")).otherwise(F.col("temperatura_anomalia")).alias("temperatura_anomalia"),
         F.when(live, F.lit("TIEMPO_REAL")).otherwise(F.lit("ESTATICOS")).alias("fuente_datos"))
-    out = score_prepared(A.prepare_applications(apps), bundle)
-    return out.select("application_id", "fuente_datos", "covid_intensity", "temperatura_anomalia",
-                      "clase", "confianza", "score_difuso")
+    # Report the factors as used (after defaults), not as the model's scaler rewrites them.
+    prepared = A.prepare_applications(apps).withColumns(
+        {"_covid_used": F.col("covid_intensity"), "_anomalia_used": F.col("temperatura_anomalia")})
+    out = score_prepared(prepared, bundle)
+    return out.withColumns({"covid_intensity": F.col("_covid_used"),
+                            "temperatura_anomalia": F.col("_anomalia_used")}).select(*REGIONAL_COLUMNS)
 
 
-def batch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model class with no override, confidence and fuzzy score per application."""
+def regional_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid decisions where a named region supplies both external factors."""
     bundle = modelling.load(spark, data_dir)
+    apps = tables.load_application_batch(spark, data_dir)
+    return regional_scores(external_factors(spark, data_dir, apps), apps.columns, bundle)
+
+
+# Applicant inputs the batch export reports as given (the feature transform scales them in place).
+EXPORTED_INPUTS = ["monto", "SalarioNormalizado", "ScoreOriginacionMicro"]
+
+
+def batch_decisions(spark: SparkSession, data_dir: str, bundle: M.ModelBundle | None = None) -> DataFrame:
+    """Model class with no override, confidence and fuzzy score per application."""
+    bundle = bundle or modelling.load(spark, data_dir)
     prepared = A.prepare_applications(tables.load_application_batch(spark, data_dir))
-    scored = FZ.with_fuzzy_score(prepared)
+    scored = FZ.with_fuzzy_score(prepared).withColumns({f"_given_{c}": F.col(c) for c in EXPORTED_INPUTS})
     feats = FT.transform_features(scored.withColumn(FT.FUZZY_FEATURE, F.col("score_difuso")),
                                   bundle.params, bundle.encoder)
-    return D.model_only_decision(M.predict(bundle.model, feats))
+    out = D.model_only_decision(M.predict(bundle.model, feats))
+    return out.withColumns({c: F.col(f"_given_{c}") for c in EXPORTED_INPUTS}) \
+              .drop(*[f"_given_{c}" for c in EXPORTED_INPUTS])
 
 
 def batch_decisions_export(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,

@@ -2,6 +2,9 @@
 
 * decisions: applications -> hybrid decisions, appended once per id to a
   Parquet file sink (exactly-once through the sink's commit log).
+* regional decisions: applications -> hybrid decisions with region factors
+  resolved again for every micro-batch, so each batch sees the case and
+  temperature sources as they stand when it runs.
 * request validation: scoring requests -> a typed valid sink and a
   quarantine sink, each a file sink with its own checkpoint.
 * feedback metrics: running (prediction, outcome) counts; after each batch
@@ -15,6 +18,7 @@ which Spark partitions by key across tasks; no watermark drops late rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +31,7 @@ from quipu.operators import feedback as FB
 from quipu.operators import regions as R
 from quipu.operators.model import ModelBundle
 from quipu.plans.requests import parse_requests
-from quipu.plans.scoring import score_prepared
+from quipu.plans.scoring import regional_scores, score_prepared
 from quipu.sources.tables import doubles_nan_to_null
 from quipu.streaming.sinks import BatchTable
 
@@ -64,6 +68,35 @@ def decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType,
     return _run(writer, available_now)
 
 
+def regional_decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, bundle: ModelBundle,
+                             resolve: Callable[[DataFrame], DataFrame], files_per_batch: int = 1,
+                             available_now: bool = True) -> StreamingQuery:
+    """Regional hybrid decisions on arriving applications, once per id.
+
+    ``resolve`` adds ``region``, ``_covid`` and ``_anomalia`` to a batch of
+    applications (``external_factors`` over the current sources); it runs
+    inside every micro-batch, so refreshed factor tables reach the next batch
+    without a restart.  Each batch is written to its own committed folder of
+    a ``BatchTable``, so a replayed batch never duplicates output.
+    """
+    table = BatchTable(paths.sink)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        out = regional_scores(resolve(batch), batch.columns, bundle)
+        table.write(out.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    apps = doubles_nan_to_null(_source(spark, paths.source, schema, files_per_batch)
+                               .dropDuplicates(["application_id"]))
+    writer = (apps.writeStream.outputMode("append").foreachBatch(decide)
+              .option("checkpointLocation", paths.checkpoint))
+    return _run(writer, available_now)
+
+
+def regional_decisions_so_far(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    """Every committed regional decision of the stream."""
+    return BatchTable(paths.sink).all_batches(spark)
+
+
 def validated_requests(requests: DataFrame) -> DataFrame:
     """Parsed requests plus ``valid_final``: schema-valid and within the range rules."""
     parsed = parse_requests(requests)

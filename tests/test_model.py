@@ -77,3 +77,58 @@ def test_calibration_matches_pandas(spark):
         sel = bins == b
         assert got[b].n == sel.sum()
         assert got[b].p_media == pytest.approx(p[sel].mean()) and got[b].tasa_observada == pytest.approx(y[sel].mean())
+
+
+def test_regional_stream_matches_batch_and_refreshes_factors(spark, sf001, bundle_dir, tmp_path):
+    from quipu.operators import regions as R
+    from quipu.plans.scoring import regional_scores
+    from quipu.sources import tables
+    from quipu.streaming import streams as S
+
+    bundle = M.load_bundle(spark, bundle_dir)
+    # Made-up factors for the test: every application names LIMA, except odd rows with no region.
+    apps = tables.load_applications_raw(spark, sf001).withColumn(
+        "departamento", F.when(F.col("application_id") % 3 == 0, F.lit(None)).otherwise(F.lit(" lima ")))
+    offices = spark.createDataFrame([(1, "CUSCO")], "office_id long, region string")
+    intensity = spark.createDataFrame([("LIMA", 0.7), ("CUSCO", 0.2)], "region string, intensity double")
+    latest_path = str(tmp_path / "latest")
+    spark.createDataFrame([(1.5,)], "anomalia double").write.parquet(latest_path)
+
+    def resolve(batch):
+        return R.resolve_external_factors(batch, offices, intensity, spark.read.parquet(latest_path))
+
+    ids = sorted(r.application_id for r in apps.select("application_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    first = apps.where(F.col("application_id") <= cut)
+    paths = S.StreamPaths(str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    first.coalesce(1).write.mode("append").parquet(paths.source)
+    S.regional_decision_stream(spark, paths, apps.schema, bundle, resolve).awaitTermination()
+    # The factor source changes between runs; resubmitted copies of early ids arrive again.
+    spark.createDataFrame([(-0.5,)], "anomalia double").write.mode("overwrite").parquet(latest_path)
+    apps.where(F.col("application_id") > cut).unionByName(first.limit(5)).coalesce(1) \
+        .write.mode("append").parquet(paths.source)
+    S.regional_decision_stream(spark, paths, apps.schema, bundle, resolve).awaitTermination()
+
+    out = S.regional_decisions_so_far(spark, paths)
+    assert out.count() == len(ids) == out.select("application_id").distinct().count()
+    live = out.where("fuente_datos = 'TIEMPO_REAL'")
+    early = {r.temperatura_anomalia for r in live.where(F.col("application_id") <= cut).collect()}
+    late = {r.temperatura_anomalia for r in live.where(F.col("application_id") > cut).collect()}
+    assert early == {1.5} and late == {-0.5}
+    assert {r.covid_intensity for r in live.collect()} == {0.7}
+
+    batch = tables.doubles_nan_to_null(first)
+    expect = regional_scores(resolve(batch), batch.columns, bundle)  # latest is now -0.5
+    cols = ["application_id", "clase", "confianza", "score_difuso"]
+    static = out.where(F.col("application_id") <= cut).where("fuente_datos = 'ESTATICOS'").select(*cols)
+    assert sorted(static.collect()) == sorted(expect.where("fuente_datos = 'ESTATICOS'").select(*cols).collect())
+
+
+def test_batch_decisions_report_inputs_as_given(spark, sf001, bundle_dir):
+    from quipu.plans.scoring import EXPORTED_INPUTS, batch_decisions
+    from quipu.sources import tables
+
+    got = batch_decisions(spark, sf001, M.load_bundle(spark, bundle_dir)).select("application_id", *EXPORTED_INPUTS)
+    given = tables.load_application_batch(spark, sf001).select("application_id", *EXPORTED_INPUTS)
+    assert got.schema == given.schema
+    assert sorted(got.collect()) == sorted(given.collect())
