@@ -85,7 +85,8 @@ def intensity_from_location_counts(per_location: DataFrame, regions: DataFrame,
     else:
         raise ValueError(f"unknown match mode {match!r}")
     matched = locs.join(dims, cond).groupBy("region").agg(F.sum("_n").alias("n"))
-    out = regions.select("region", "position").join(maybe_broadcast(matched), "region", "left")
+    # One row per region of the checked dimension, so no second count (a full case scan) is needed.
+    out = regions.select("region", "position").join(F.broadcast(matched), "region", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return out.select(
         "region", "position", n.alias("n"),
@@ -112,7 +113,8 @@ def region_case_stats(cases: DataFrame, regions: DataFrame) -> DataFrame:
                         .groupBy("DEPARTAMENTO", "_n")
                         .agg(F.min_by("region", "position").alias("region")))
     per_region = first_region.groupBy("region").agg(F.min_by("_n", "DEPARTAMENTO").alias("casos"))
-    out = regions.join(maybe_broadcast(per_region), "region", "left")
+    # One row per region of the checked dimension, so no second count (a full case scan) is needed.
+    out = regions.join(F.broadcast(per_region), "region", "left")
     casos = F.coalesce(F.col("casos"), F.lit(0)).cast("long")
     return out.select(
         "region", "position", casos.alias("casos"),
