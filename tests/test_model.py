@@ -132,3 +132,22 @@ def test_batch_decisions_report_inputs_as_given(spark, sf001, bundle_dir):
     given = tables.load_application_batch(spark, sf001).select("application_id", *EXPORTED_INPUTS)
     assert got.schema == given.schema
     assert sorted(got.collect()) == sorted(given.collect())
+
+
+def test_scoring_odd_applications_one_row_per_id(spark, data_root, bundle_dir):
+    import os
+
+    from quipu.plans.applications import external_factors
+    from quipu.plans.scoring import batch_decisions, regional_scores
+    from quipu.sources import tables
+
+    odd = os.path.join(data_root, "odd")
+    bundle = M.load_bundle(spark, bundle_dir)
+    ids = tables.read_table(spark, odd, "applications").select("application_id").distinct().count()
+    batch = batch_decisions(spark, odd, bundle)
+    assert batch.count() == batch.select("application_id").distinct().count() == ids
+    assert batch.where(F.col("clase").isNull() | F.col("confianza").isNull()).count() == 0
+    apps = tables.load_application_batch(spark, odd)
+    regional = regional_scores(external_factors(spark, odd, apps), apps.columns, bundle)
+    assert regional.count() == regional.select("application_id").distinct().count() == ids
+    assert regional.where(F.col("covid_intensity").isNull() | F.col("temperatura_anomalia").isNull()).count() == 0
