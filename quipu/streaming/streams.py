@@ -97,6 +97,24 @@ def regional_decisions_so_far(spark: SparkSession, paths: StreamPaths) -> DataFr
     return BatchTable(paths.sink).all_batches(spark)
 
 
+def published_factor_resolver(spark: SparkSession, case_paths: StreamPaths, offices: DataFrame,
+                              latest: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A resolver for ``regional_decision_stream`` fed by the case-count stream.
+
+    Each call reads the per-region table the case stream last committed (one
+    row per region) instead of rescanning every case report, and ``latest()``
+    for the current temperature anomaly.  Before the case stream's first
+    batch every named region gets the no-match intensity.
+    """
+    empty = spark.createDataFrame([], "region string, intensity double")
+
+    def resolve(batch: DataFrame) -> DataFrame:
+        counts = latest_case_counts(spark, case_paths)
+        return R.resolve_external_factors(batch, offices, counts if counts is not None else empty, latest())
+
+    return resolve
+
+
 def validated_requests(requests: DataFrame) -> DataFrame:
     """Parsed requests plus ``valid_final``: schema-valid and within the range rules."""
     parsed = parse_requests(requests)

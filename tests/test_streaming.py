@@ -94,3 +94,28 @@ def test_batch_table_replay_keeps_one_attempt(spark, tmp_path):
     replay.write(df.where("id > 0"), 1)
     assert table.all_batches(spark).count() == 5
     assert replay.latest(spark).count() == 2
+
+
+def test_published_factor_resolver_follows_case_stream(spark, tmp_path):
+    from quipu.operators.regions import NO_MATCH_INTENSITY
+
+    regions = spark.createDataFrame([("LIMA", 1, "ALTO"), ("PAMPA", 2, "MEDIO")],
+                                    "region string, position int, risk_class string")
+    offices = spark.createDataFrame([(7, "PAMPA")], "office_id long, region string")
+    latest = spark.createDataFrame([(0.25,)], "anomalia double")
+    schema = "case_id long, DEPARTAMENTO string, FECHA_RESULTADO string, EDAD int, SEXO string"
+    paths = S.StreamPaths(str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    resolve = S.published_factor_resolver(spark, paths, offices, lambda: latest)
+    apps = spark.createDataFrame([(1, "lima", 0), (2, None, 7), (3, None, 0)],
+                                 "application_id long, departamento string, IdOficinaDesembolso long")
+
+    def factors():
+        return {r.application_id: (r.region, r._covid, r._anomalia) for r in resolve(apps).collect()}
+
+    assert factors() == {1: ("LIMA", NO_MATCH_INTENSITY, 0.25), 2: ("PAMPA", NO_MATCH_INTENSITY, 0.25),
+                         3: ("LIMA", NO_MATCH_INTENSITY, 0.25)}
+    _land(spark, [(1, "LIMA", "20200101", 30, "F"), (2, "PAMPA", "20200101", 30, "F"),
+                  (3, "PAMPA", "20200102", 40, "M")], schema, paths.source)
+    _run([S.case_count_stream(spark, paths, spark.createDataFrame([], schema).schema, regions)])
+    assert factors() == {1: ("LIMA", 1 / 100000, 0.25), 2: ("PAMPA", 2 / 100000, 0.25),
+                         3: ("LIMA", 1 / 100000, 0.25)}
