@@ -3,8 +3,8 @@
 * decisions: applications -> hybrid decisions, appended once per id to a
   Parquet file sink (exactly-once through the sink's commit log).
 * regional decisions: applications -> hybrid decisions with region factors
-  resolved again for every micro-batch, so each batch sees the case and
-  temperature sources as they stand when it runs.
+  resolved again for every micro-batch, so each batch sees the factor
+  sources (e.g. the case-count stream's per-region table) as they stand.
 * request validation: scoring requests -> a typed valid sink and a
   quarantine sink, each a file sink with its own checkpoint.
 * feedback metrics: running (prediction, outcome) counts; after each batch
@@ -74,9 +74,10 @@ def regional_decision_stream(spark: SparkSession, paths: StreamPaths, schema: St
     """Regional hybrid decisions on arriving applications, once per id.
 
     ``resolve`` adds ``region``, ``_covid`` and ``_anomalia`` to a batch of
-    applications (``external_factors`` over the current sources); it runs
-    inside every micro-batch, so refreshed factor tables reach the next batch
-    without a restart.  Each batch is written to its own committed folder of
+    applications: ``published_factor_resolver`` (per-region counts committed
+    by the case-count stream) or ``external_factors`` over the raw sources.
+    It runs inside every micro-batch, so refreshed factors reach the next
+    batch without a restart.  Each batch is written to its own committed folder of
     a ``BatchTable``, so a replayed batch never duplicates output.
     """
     table = BatchTable(paths.sink)
