@@ -136,7 +136,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, parts: int | None =
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.ascontiguousarray(links[:, 0]).view(np.int64)), pa.array(np.ascontiguousarray(links[:, 1]).view(np.int64))], ["a", "b"])
 
-    emitted = prints.select("simhash").mapInArrow(emit, "part int, prints binary, who binary, codes binary")
+    emitted = prints.select("simhash").repartition(parts, "simhash").mapInArrow(emit, "part int, prints binary, who binary, codes binary")
     return emitted.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
