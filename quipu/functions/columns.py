@@ -36,7 +36,7 @@ def is_missing(c: str | Column, is_double: bool) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, CR, LF), like ``str.strip``."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col(c), r"^\s+|\s+\z", "")
 
 
 def safe_ratio(num: str | Column, den: str | Column, eps: float = 1e-5) -> Column:
@@ -52,8 +52,10 @@ def parse_timestamp(c: str | Column, formats: Iterable[str], trim: bool = False)
     c = col(c)
     if trim:
         c = strip_ws(c)
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    # Read as UTC and rebuilt from the distance to 1970, so the session's zone never shifts a time.
+    parsed = [F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(fmt + " xx")) for fmt in formats]
+    seconds = (F.unix_micros(F.coalesce(*parsed)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def parse_date(c: str | Column, formats: Iterable[str], trim: bool = False) -> Column:

@@ -87,7 +87,9 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        # Partial sums leave a constant column with a tiny deviation that would blow values up.
+        spread = F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
+        aggs += [F.avg(x).alias(f"m{i}"), spread.alias(f"s{i}")]
     row = train.agg(*aggs).first()
     spark = train.sparkSession
     return spark.createDataFrame([(c, row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)],

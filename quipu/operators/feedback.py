@@ -47,9 +47,11 @@ def crosstab(log: DataFrame, pred: str = "prediccion_sistema", real: str = "resu
     pair_counts = log.groupBy(pred, real).agg(F.count(F.lit(1)).alias("_n"))
     cells = [F.coalesce(F.sum(F.when(F.col(real) == F.lit(c), F.col("_n"))), F.lit(0)).alias(c)
              for c in classes]
-    out = pair_counts.rollup(pred).agg(*cells, F.sum("_n").alias(margin), F.grouping(pred).alias("_g"))
-    return out.select(F.when(F.col("_g") == 1, F.lit(margin)).otherwise(F.col(pred)).alias(pred),
-                      *[F.col(c).cast("long") for c in classes], F.col(margin).cast("long"))
+    cells.append(F.coalesce(F.sum("_n"), F.lit(0)).alias(margin))
+    # A plain aggregate has its row even when the log is empty.
+    total = pair_counts.agg(*cells).select(F.lit(margin).alias(pred), *classes, margin)
+    return pair_counts.groupBy(pred).agg(*cells).unionByName(total).select(
+        pred, *[F.col(c).cast("long") for c in [*classes, margin]])
 
 
 def accuracy_by_month(log: DataFrame) -> DataFrame:

@@ -144,10 +144,11 @@ def with_region_coordinates(df: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``lat``/``lon`` of ``region``; regions without coordinates get LIMA's."""
     coords = regions.select(F.col("region").alias("_r"), F.col("lat").alias("_lat"),
                             F.col("lon").alias("_lon"))
-    lima = coords.where(F.col("_r") == DEFAULT_REGION).select(
-        F.col("_lat").alias("_lima_lat"), F.col("_lon").alias("_lima_lon"))
+    # One row always, with NULLs when the table has no default region.
+    lima = coords.where(F.col("_r") == DEFAULT_REGION).agg(
+        F.first("_lat").alias("_lima_lat"), F.first("_lon").alias("_lima_lon"))
     out = df.join(maybe_broadcast(coords), F.col("region") == F.col("_r"), "left") \
-            .crossJoin(F.broadcast(lima.limit(1)))
+            .crossJoin(F.broadcast(lima))
     has = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     return out.withColumn("lat", F.when(has, F.col("_lat")).otherwise(F.col("_lima_lat"))) \
               .withColumn("lon", F.when(has, F.col("_lon")).otherwise(F.col("_lima_lon"))) \

@@ -18,6 +18,8 @@ from quipu.sources import schemas as S
 from quipu.sources import tables
 from quipu.sources.sinks import write_text_lines
 
+# A plain decimal number; Java's own suffixes, as in 12.5d, are not numbers here.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOM = "\ufeff"  # byte-order mark, removed from the start of a file's first line
 
 
@@ -26,9 +28,9 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     raw = F.col("line")
     as_utf8 = raw.cast("string")
     text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(raw, "ISO-8859-1"))
-    text = F.regexp_replace(text, "^" + BOM, "")
-    text = F.regexp_replace(strip_ws(text), '"', "")
-    text = strip_ws(F.regexp_replace(text, "^" + BOM, ""))
+    without_mark = lambda t: F.when(F.col("line_no") == 1, F.regexp_replace(t, "^" + BOM, "")).otherwise(t)
+    text = F.regexp_replace(strip_ws(without_mark(text)), '"', "")
+    text = strip_ws(without_mark(text))
     return lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), text.alias("text"))
 
 
@@ -59,17 +61,17 @@ def parse_lines(repaired: DataFrame) -> DataFrame:
     if bad:
         raise ValueError(f"loan file {bad[0].file_name} lacks columns: {', '.join(bad[0]._missing)}")
     body = repaired.where(F.col("line_no") > 1)
-    joined = body.join(maybe_broadcast(headers), "file_name")
-    fields = F.split(F.col("text"), ";", -1)
-    named = F.map_from_arrays(
-        F.slice(F.col("_header"), 1, F.least(F.size("_header"), F.size(fields))),
-        F.slice(fields, 1, F.least(F.size("_header"), F.size(fields))))
-    joined = joined.withColumn("_fields", named)
+    no_header = F.raise_error(F.concat(F.lit("loan file without a header line: "), "file_name")).cast("array<string>")
+    joined = (body.join(maybe_broadcast(headers), "file_name", "left")
+              .withColumn("_header", F.coalesce("_header", no_header)).withColumn("_fields", F.split(F.col("text"), ";", -1)))
     cols = []
     for c, t in S.LOAN_COLUMN_TYPES.items():
-        v = strip_ws(F.try_element_at(F.col("_fields"), F.lit(c)))
-        v = F.when(v != "", v)
-        cols.append((v if t == "string" else v.try_cast(S.spark_type(t))).alias(c))
+        # The first column of that name counts.
+        v = F.get("_fields", F.array_position("_header", F.lit(c)).cast("int") - 1)
+        if t == "string":
+            cols.append(F.when(v != "", v).alias(c))
+        else:
+            cols.append(F.when(strip_ws(v).rlike(NUMBER), strip_ws(v)).try_cast(S.spark_type(t)).alias(c))
     return joined.select("file_name", "line_no", *cols)
 
 

@@ -6,8 +6,9 @@ rows, fit boosted trees, evaluate on the test rows and save a bundle.  The
 evaluation queries read the rows the training job wrote, so they see
 exactly the split, encoding and scaling the model was trained with.
 
-Within one Spark application a bundle trained from a data folder is reused
-by later scoring jobs on that folder (the model is loaded once).
+Every trained bundle is noted in a table in the shared work folder, so scoring
+jobs use the newest one for their data folder, also in a later Spark application.
+A model is loaded once per application.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as _dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quipu.operators import features as FT
@@ -23,11 +25,12 @@ from quipu.operators import metrics as MT
 from quipu.operators import model as M
 from quipu.operators.ranking import mann_whitney_auc
 from quipu.plans.loans import scored_loans, write_prepared
-from quipu.session import ensure_checkpoint_dir, new_run_dir, write_and_reload
+from quipu.session import ensure_checkpoint_dir, new_run_dir, work_dir, write_and_reload
 from quipu.sources.schemas import LABEL
 
 TRAINING_ROW_COLUMNS = ["loan_id", LABEL, "label", "split", "EstadoCivil", "EstadoCivil_encoded",
                         *FT.SCALED_FEATURES, *FT.CODED_FEATURES, "features"]
+REGISTRY_SCHEMA = "data_dir string, config string, path string, trained_at timestamp_ntz"
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 PREDICTION_COLUMNS = ["loan_id", LABEL, "label", "split", "prediccion", "p_alto", "p_bajo"]
 
@@ -70,15 +73,32 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     row = metrics.first()
     metrics_long = spark.createDataFrame([(m, row[m]) for m in METRIC_NAMES], "metric string, value double")
     M.save_bundle(run, model, scaler, encoder, M.importances(spark, model), metrics_long, cfg, trained_at)
+    (spark.createDataFrame([(data_dir.rstrip("/"), str(cfg), run, trained_at)], REGISTRY_SCHEMA)
+     .write.mode("append").parquet(_registry(spark)))
     return run
 
 
+def _registry(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/quipu/trained-models"
+
+
+def saved_bundle(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str | None:
+    """Folder of the newest bundle trained from ``data_dir`` with these settings, by any application."""
+    try:
+        known = spark.read.schema(REGISTRY_SCHEMA).parquet(_registry(spark))
+    except AnalysisException:  # nothing was trained yet
+        return None
+    row = (known.where((F.col("data_dir") == data_dir.rstrip("/")) & (F.col("config") == str(cfg)))
+           .orderBy(F.desc("trained_at"), "path").select("path").first())
+    return row.path if row else None
+
+
 def bundle_path(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str:
-    """Folder of the bundle trained from ``data_dir`` in this application (trains once)."""
+    """Folder of the bundle for ``data_dir``: the saved one, or else a newly trained one."""
     key = _key(spark, data_dir, cfg)
     with _lock:
         if key not in _bundles:
-            _bundles[key] = train(spark, data_dir, cfg)
+            _bundles[key] = saved_bundle(spark, data_dir, cfg) or train(spark, data_dir, cfg)
         return _bundles[key]
 
 
@@ -103,7 +123,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job; returns the hold-out metrics, one row per metric."""
     path = train(spark, data_dir)
     with _lock:
-        _bundles.setdefault(_key(spark, data_dir, M.BoostConfig()), path)
+        _bundles[_key(spark, data_dir, M.BoostConfig())] = path
     return spark.read.parquet(f"{path}/metrics")
 
 

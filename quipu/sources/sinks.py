@@ -12,7 +12,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -23,7 +24,8 @@ def write_csv(df: DataFrame, path: str, schema: T.StructType | None = None,
     if quote_all:
         opts["quoteAll"] = "true"
     df.write.mode("errorifexists").options(**opts).csv(path)
-    reader = df.sparkSession.read.options(**opts)
+    # Only an unquoted empty field is NULL; a quoted one is empty text.
+    reader = df.sparkSession.read.options(**{**opts, "nullValue": "\u0000"})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

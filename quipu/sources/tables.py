@@ -7,15 +7,20 @@ pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from quipu.functions.columns import nan_to_null, parse_date
 from quipu.sources import schemas as S
 from quipu.sources.sinks import CSV_OPTIONS
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError) as problem:
+        log.warning("no readable table at %s: %s", path, str(problem).partition("\n")[0])
         return None
 
 

@@ -32,6 +32,7 @@ from quipu.operators import regions as R
 from quipu.operators.model import ModelBundle
 from quipu.plans.requests import parse_requests
 from quipu.plans.scoring import regional_scores, score_prepared
+from quipu.sources import schemas as S
 from quipu.sources.tables import doubles_nan_to_null
 from quipu.streaming.sinks import BatchTable
 
@@ -46,9 +47,12 @@ class StreamPaths:
     checkpoint: str    # checkpoint folder of the query
 
 
-def _source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def _source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Files as they arrive; all that wait form one micro-batch unless the caller sets a number."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -58,7 +62,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, bundle: ModelBundle,
-                    files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                    files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Score arriving applications once per id; the model is loaded once per query."""
     apps = _source(spark, paths.source, schema, files_per_batch).dropDuplicates(["application_id"])
     decided = score_prepared(A.prepare_applications(doubles_nan_to_null(apps)), bundle)
@@ -69,7 +73,7 @@ def decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType,
 
 
 def regional_decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, bundle: ModelBundle,
-                             resolve: Callable[[DataFrame], DataFrame], files_per_batch: int = 1,
+                             resolve: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Regional hybrid decisions on arriving applications, once per id.
 
@@ -124,7 +128,7 @@ def validated_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_validation_streams(spark: SparkSession, valid: StreamPaths, quarantine: StreamPaths,
-                               schema: StructType, files_per_batch: int = 1,
+                               schema: StructType, files_per_batch: int | None = None,
                                available_now: bool = True) -> list[StreamingQuery]:
     """Two file sinks fed from the same arriving requests: valid and quarantined."""
     queries = []
@@ -132,8 +136,8 @@ def request_validation_streams(spark: SparkSession, valid: StreamPaths, quaranti
         reqs = _source(spark, paths.source, schema, files_per_batch).dropDuplicates(["request_id"])
         out = validated_requests(reqs).where(keep)
         cols = ["request_id", "received_at", "endpoint", "valid", "valid_final", "reason"]
-        if paths is quarantine:
-            cols.append("body")
+        # Valid requests go on with all their typed fields, ready to be scored.
+        cols += ["body"] if paths is quarantine else ["departamento", *S.REQUEST_REQUIRED, *S.REQUEST_OPTIONAL]
         writer = (out.select(*cols).writeStream.format("parquet")
                   .option("checkpointLocation", paths.checkpoint).option("path", paths.sink)
                   .outputMode("append"))
@@ -142,7 +146,7 @@ def request_validation_streams(spark: SparkSession, valid: StreamPaths, quaranti
 
 
 def feedback_metrics_stream(spark: SparkSession, paths: StreamPaths, schema: StructType,
-                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running counts per (prediction, outcome); metrics published after every batch."""
     counts_table = BatchTable(f"{paths.sink}/counts")
     metrics_table = BatchTable(f"{paths.sink}/metrics")
@@ -174,7 +178,7 @@ def latest_feedback_metrics(spark: SparkSession, paths: StreamPaths) -> DataFram
 
 
 def case_count_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, regions: DataFrame,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running case counts per raw location, matched to regions after every batch."""
     table = BatchTable(paths.sink)
     dims = regions.select("region", "position").cache()

@@ -1,5 +1,6 @@
 """Model mechanics on the smallest tables with a small boosting profile."""
 
+import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +152,15 @@ def test_scoring_odd_applications_one_row_per_id(spark, data_root, bundle_dir):
     regional = regional_scores(external_factors(spark, odd, apps), apps.columns, bundle)
     assert regional.count() == regional.select("application_id").distinct().count() == ids
     assert regional.where(F.col("covid_intensity").isNull() | F.col("temperatura_anomalia").isNull()).count() == 0
+
+
+def test_later_application_finds_the_saved_model(spark, tmp_path, monkeypatch):
+    """A new process has no memory of the training run, only the shared folder."""
+    folder = str(tmp_path)
+    assert modelling.saved_bundle(spark, folder) is None
+    columns = modelling.REGISTRY_SCHEMA
+    rows = [(folder, str(M.BoostConfig()), "old", dt.datetime(2024, 1, 1)), (folder, str(M.BoostConfig()), "new", dt.datetime(2024, 2, 1))]
+    spark.createDataFrame(rows, columns).write.mode("append").parquet(modelling._registry(spark))
+    monkeypatch.setattr(modelling, "_bundles", {})
+    monkeypatch.setattr(modelling, "train", lambda *a: pytest.fail("trained again"))
+    assert modelling.bundle_path(spark, folder + "/") == "new"
