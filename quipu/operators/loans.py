@@ -35,13 +35,10 @@ def dedup_loans(loans: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     The aggregation is combined map-side, so a heavily repeated row is
     collapsed before the shuffle.
     """
-    aggs = [F.min("loan_id").alias("loan_id")]
-    if carry:
-        aggs.append(F.min_by(F.struct(*carry), F.col("loan_id")).alias("_carry"))
+    # One min_by per carried column: numbers keep the aggregate hash-based, a struct would sort every row.
+    aggs = [F.min("loan_id").alias("_first"), *(F.min_by(c, "loan_id").alias(c) for c in carry)]
     out = loans.groupBy(*S.LOAN_COLUMNS).agg(*aggs)
-    if carry:
-        out = out.select("*", "_carry.*").drop("_carry")
-    return out.select("loan_id", *S.LOAN_COLUMNS, *carry)
+    return out.select(F.col("_first").alias("loan_id"), *S.LOAN_COLUMNS, *carry)
 
 
 def with_debt_income_ratio(df: DataFrame) -> DataFrame:
@@ -109,9 +106,8 @@ def attach_factors(df: DataFrame, factors: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(factors))
 
 
-def prepare_loans(loans: DataFrame, factors: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """The full preparation. Returns (prepared rows, deduplicated rows)."""
-    deduped = dedup_loans(loans, carry)
+def prepare_loans(deduped: DataFrame, factors: DataFrame) -> DataFrame:
+    """All steps after the dedup; ``deduped`` is read several times, so it should be a written table."""
     stats = loan_statistics(deduped)
     out = with_debt_income_ratio(deduped).crossJoin(F.broadcast(stats))
     out = with_minmax_prior_debt(out, stats)
@@ -121,5 +117,4 @@ def prepare_loans(loans: DataFrame, factors: DataFrame, carry: tuple[str, ...] =
     out = with_recoded_marital(out)
     out = valid_labels(out)
     out = out.drop(*[c for c in out.columns if c.startswith("_")])
-    out = attach_factors(out, factors)
-    return out, deduped
+    return attach_factors(out, factors)

@@ -23,43 +23,35 @@ class BoostConfig:
     """Boosted-tree settings: 200 trees of depth 7, learning rate 0.05, 0.8 sampling.
 
     MLlib fits each leaf to the mean pseudo-residual (no Newton step, no L2
-    term), so it needs its own guards against overfitting on a weak, noisy
-    label: at least 200 rows per node and a minimum split gain of 0.003 on the
-    variance scale.  The fit's partition count follows the row count only, so
-    a given table and seed always give the same model.
+    term), so large leaves are its guard against overfitting on a weak, noisy
+    label.  There is no minimum gain: every tree splits as far as its leaves allow.
+    The leaf size was chosen on held-back training rows; a portfolio of fewer than
+    some 2,000 loans needs a smaller one.
     """
     max_iter: int = 200
     max_depth: int = 7
     step_size: float = 0.05
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
-    min_instances_per_node: int = 200
-    min_info_gain: float = 0.003
+    min_instances_per_node: int = 800
     max_bins: int = 32
     seed: int = 42
     checkpoint_interval: int = 10
-    rows_per_partition: int = 200_000
 
 
-def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig(),
-                   n_rows: int | None = None) -> GBTClassificationModel:
-    """Fit on rows with ``features`` (array<double>) and ``label`` (double).
+def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig()) -> GBTClassificationModel:
+    """Fit on rows with ``loan_id``, ``features`` (array<double>) and ``label`` (double).
 
-    Each boosting level is one pass over the data, so the fit runs on about
-    ``n_rows / rows_per_partition`` partitions: enough tasks for the cluster
-    at scale, few enough that small fits are not dominated by task overhead.
+    Each boosting level is one pass over the data, spread over all cores.  Rows are
+    placed and ordered by their id, so row sampling, and with it the model, depends
+    neither on how files are laid out nor on the order of the rows.
     """
-    if n_rows is not None:
-        parts = max(1, -(-n_rows // cfg.rows_per_partition))
-        if parts < train.rdd.getNumPartitions():
-            train = train.coalesce(parts)
-        else:
-            train = train.repartition(parts)
+    train = train.repartition(train.sparkSession.sparkContext.defaultParallelism, "loan_id").sortWithinPartitions("loan_id")
     gbt = GBTClassifier(
         featuresCol="_fv", labelCol="label", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
         stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
         featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
-        minInfoGain=cfg.min_info_gain, maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=False,
+        maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=False,
         checkpointInterval=cfg.checkpoint_interval)
     return gbt.fit(train.select(array_to_vector("features").alias("_fv"), "label"))
 

@@ -170,8 +170,8 @@ def resolve_external_factors(apps: DataFrame, offices: DataFrame, intensity: Dat
     region = F.when(asked.isNotNull() & (asked != ""), asked) \
               .otherwise(F.coalesce(F.col("_office_region"), F.lit(DEFAULT_REGION)))
     out = out.withColumn("region", region).drop("_office", "_office_region")
-    inten = maybe_broadcast(intensity.select(F.col("region").alias("_ir"),
-                                             F.col("intensity").alias("_intensity")))
+    # One row per region of a dimension that was checked when the cases were matched to it.
+    inten = F.broadcast(intensity.select(F.col("region").alias("_ir"), F.col("intensity").alias("_intensity")))
     out = out.join(inten, F.col("region") == F.col("_ir"), "left") \
              .withColumn("_covid", F.coalesce(F.col("_intensity"), F.lit(NO_MATCH_INTENSITY))) \
              .drop("_ir", "_intensity")

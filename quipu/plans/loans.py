@@ -151,29 +151,28 @@ def office_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.office_region(loans, tables.load_offices(spark, data_dir))
 
 
-def prepared_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full training preparation as a lazy plan (all 24 columns plus derived ones)."""
+def prepared_loans(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The full training preparation (all 24 columns plus derived ones).
+
+    The deduplicated loans are written to ``path`` first: every statistic and every
+    later step then reads them instead of repeating the widest shuffle.
+    """
+    path = path or new_run_dir(spark, "prepared_loans")
     loans = tables.load_loans(spark, data_dir, extra=(S.ARREARS,))
-    prepared, _ = L.prepare_loans(loans, global_factors(spark, data_dir), carry=(S.ARREARS,))
-    return prepared
+    carry = tuple(c for c in (S.ARREARS,) if c in loans.columns)
+    deduped = write_and_reload(L.dedup_loans(loans, carry), f"{path}/deduplicated")
+    return L.prepare_loans(deduped, global_factors(spark, data_dir))
 
 
 def write_prepared(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Run the preparation, writing the deduplicated and the prepared tables."""
-    loans = tables.load_loans(spark, data_dir, extra=(S.ARREARS,))
-    deduped = write_and_reload(L.dedup_loans(loans, carry=(S.ARREARS,)), f"{path}/deduplicated")
-    n_in, n_out = loans.count(), deduped.count()
+    prepared = write_and_reload(prepared_loans(spark, data_dir, path), f"{path}/prepared")
+    n_in = tables.load_loans(spark, data_dir).count()
+    n_out = spark.read.parquet(f"{path}/deduplicated").count()
     spark.createDataFrame([(n_in, n_out, n_in - n_out)], "input_rows long, output_rows long, removed long") \
          .write.parquet(f"{path}/dedup_report")
     log.info("loan dedup removed %d of %d rows", n_in - n_out, n_in)
-    stats = L.loan_statistics(deduped)
-    out = L.with_debt_income_ratio(deduped).crossJoin(F.broadcast(stats))
-    out = L.with_minmax_prior_debt(out, stats)
-    out = L.with_recoded_marital(L.with_zero_fill(L.with_imputed_scores(L.with_grant_date_parts(out))))
-    out = L.valid_labels(out)
-    out = out.drop(*[c for c in out.columns if c.startswith("_")])
-    out = L.attach_factors(out, global_factors(spark, data_dir))
-    return write_and_reload(out, f"{path}/prepared")
+    return prepared
 
 
 def prepare_loan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

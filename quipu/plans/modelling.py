@@ -8,7 +8,7 @@ exactly the split, encoding and scaling the model was trained with.
 
 Every trained bundle is noted in a table in the shared work folder, so scoring
 jobs use the newest one for their data folder, also in a later Spark application.
-A model is loaded once per application.
+They fail when there is none; only ``train_risk_model`` fits a model.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from quipu.operators import features as FT
 from quipu.operators import metrics as MT
 from quipu.operators import model as M
 from quipu.operators.ranking import mann_whitney_auc
-from quipu.plans.loans import scored_loans, write_prepared
+from quipu.plans.loans import prepared_loans, scored_loans, write_prepared
 from quipu.session import ensure_checkpoint_dir, new_run_dir, work_dir, write_and_reload
 from quipu.sources.schemas import LABEL
 
@@ -34,14 +34,6 @@ REGISTRY_SCHEMA = "data_dir string, config string, path string, trained_at times
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 PREDICTION_COLUMNS = ["loan_id", LABEL, "label", "split", "prediccion", "p_alto", "p_bajo"]
 
-_lock = threading.Lock()
-_bundles: dict[tuple, str] = {}
-
-
-def _key(spark: SparkSession, data_dir: str, cfg: M.BoostConfig) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), cfg)
-
-
 def evaluate(test_predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(confusion table, one-row metrics incl. roc_auc) of predictions on test rows."""
     conf = MT.confusion(test_predictions, "label", "prediccion")
@@ -49,30 +41,33 @@ def evaluate(test_predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conf, metrics
 
 
+def feature_rows(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(training and test rows with features, scaler, encoder), written to ``run``; no model is fitted."""
+    scored = scored_loans(write_prepared(spark, data_dir, run), FT.FUZZY_FEATURE)
+    split = write_and_reload(FT.stratified_split(scored), f"{run}/split")
+    train_rows = split.where(F.col("split") == "train")
+    encoder = FT.fit_label_encoder(train_rows, "EstadoCivil")
+    scaler = FT.fit_scaler(train_rows, FT.SCALED_FEATURES)
+    rows = FT.transform_features(split, FT.scaler_params(scaler), encoder).withColumn("label", F.col(LABEL).cast("double"))
+    return write_and_reload(rows.select(*TRAINING_ROW_COLUMNS), f"{run}/training_rows"), scaler, encoder
+
+
 def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig(),
           out_dir: str | None = None) -> str:
     """Run the whole training job; returns the bundle folder."""
     ensure_checkpoint_dir(spark)
     run = out_dir or new_run_dir(spark, "train_risk_model")
-    trained_at = _dt.datetime.now().replace(microsecond=0)
-    prepared = write_prepared(spark, data_dir, run)
-    scored = scored_loans(prepared, FT.FUZZY_FEATURE)
-    split = write_and_reload(FT.stratified_split(scored), f"{run}/split")
-    train_rows = split.where(F.col("split") == "train")
-    encoder = FT.fit_label_encoder(train_rows, "EstadoCivil")
-    scaler = FT.fit_scaler(train_rows, FT.SCALED_FEATURES)
-    params = FT.scaler_params(scaler)
-    rows = FT.transform_features(split, params, encoder).withColumn("label", F.col(LABEL).cast("double"))
-    rows = write_and_reload(rows.select(*TRAINING_ROW_COLUMNS), f"{run}/training_rows")
-    fit_rows = rows.where(F.col("split") == "train").select("features", "label")
-    model = M.fit_classifier(fit_rows, cfg, n_rows=fit_rows.count())
+    trained_at = _dt.datetime.now()
+    rows, scaler, encoder = feature_rows(spark, data_dir, run)
+    model = M.fit_classifier(rows.where(F.col("split") == "train").select("loan_id", "features", "label"), cfg)
     test_pred = write_and_reload(
         M.predict(model, rows.where(F.col("split") == "test")).select(*PREDICTION_COLUMNS),
         f"{run}/test_predictions")
     _, metrics = evaluate(test_pred)
     row = metrics.first()
     metrics_long = spark.createDataFrame([(m, row[m]) for m in METRIC_NAMES], "metric string, value double")
-    M.save_bundle(run, model, scaler, encoder, M.importances(spark, model), metrics_long, cfg, trained_at)
+    M.save_bundle(run, model, scaler, encoder, M.importances(spark, model), metrics_long, cfg,
+                  trained_at.replace(microsecond=0))
     (spark.createDataFrame([(data_dir.rstrip("/"), str(cfg), run, trained_at)], REGISTRY_SCHEMA)
      .write.mode("append").parquet(_registry(spark)))
     return run
@@ -94,14 +89,14 @@ def saved_bundle(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.Boos
 
 
 def bundle_path(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str:
-    """Folder of the bundle for ``data_dir``: the saved one, or else a newly trained one."""
-    key = _key(spark, data_dir, cfg)
-    with _lock:
-        if key not in _bundles:
-            _bundles[key] = saved_bundle(spark, data_dir, cfg) or train(spark, data_dir, cfg)
-        return _bundles[key]
+    """Folder of the newest saved bundle for ``data_dir``; without one, an error: scoring never trains."""
+    path = saved_bundle(spark, data_dir, cfg)
+    if path is None:
+        raise FileNotFoundError(f"no trained model for {data_dir} in {_registry(spark)}; run train_risk_model first")
+    return path
 
 
+_lock = threading.Lock()
 _loaded: dict[tuple, M.ModelBundle] = {}
 
 
@@ -116,33 +111,38 @@ def load(spark: SparkSession, data_dir: str) -> M.ModelBundle:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the saved model was trained and tested on."""
     return spark.read.parquet(f"{bundle_path(spark, data_dir)}/training_rows")
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job; returns the hold-out metrics, one row per metric."""
-    path = train(spark, data_dir)
-    with _lock:
-        _bundles[_key(spark, data_dir, M.BoostConfig())] = path
-    return spark.read.parquet(f"{path}/metrics")
+    return spark.read.parquet(f"{train(spark, data_dir)}/metrics")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(spark, data_dir).select("loan_id", LABEL, "split")
+    """Training or test, for every prepared loan."""
+    loans = prepared_loans(spark, data_dir).select("loan_id", LABEL)
+    return FT.stratified_split(write_and_reload(loans, new_run_dir(spark, "stratified_split")))
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_rows(spark, data_dir, new_run_dir(spark, "features"))[0]
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded marital status of every prepared loan (fitted on training rows)."""
-    return training_rows(spark, data_dir).select("loan_id", "EstadoCivil", "EstadoCivil_encoded")
+    return _features(spark, data_dir).select("loan_id", "EstadoCivil", "EstadoCivil_encoded")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled numeric features of every prepared loan (fitted on training rows)."""
-    return training_rows(spark, data_dir).select("loan_id", *FT.NUMERIC_FEATURES)
+    return _features(spark, data_dir).select("loan_id", *FT.NUMERIC_FEATURES)
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(spark, data_dir).select("loan_id", "features", "label")
+    """Feature vector and label of every prepared loan."""
+    return _features(spark, data_dir).select("loan_id", "features", "label")
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

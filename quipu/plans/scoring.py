@@ -140,10 +140,9 @@ def regional_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORTED_INPUTS = ["monto", "SalarioNormalizado", "ScoreOriginacionMicro"]
 
 
-def batch_decisions(spark: SparkSession, data_dir: str, bundle: M.ModelBundle | None = None) -> DataFrame:
+def batch_decisions(apps: DataFrame, bundle: M.ModelBundle) -> DataFrame:
     """Model class with no override, confidence and fuzzy score per application."""
-    bundle = bundle or modelling.load(spark, data_dir)
-    prepared = A.prepare_applications(tables.load_application_batch(spark, data_dir))
+    prepared = A.prepare_applications(apps)
     scored = FZ.with_fuzzy_score(prepared).withColumns({f"_given_{c}": F.col(c) for c in EXPORTED_INPUTS})
     feats = FT.transform_features(scored.withColumn(FT.FUZZY_FEATURE, F.col("score_difuso")),
                                   bundle.params, bundle.encoder)
@@ -152,15 +151,13 @@ def batch_decisions(spark: SparkSession, data_dir: str, bundle: M.ModelBundle |
               .drop(*[f"_given_{c}" for c in EXPORTED_INPUTS])
 
 
-def batch_decisions_export(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,
-                           out_dir: str | None = None) -> DataFrame:
-    """Score the batch, write the results CSV and its summaries; return the export rows.
+def export_decisions(apps: DataFrame, bundle: M.ModelBundle, path: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Score ``apps``, write the results CSV and its summaries to ``path``; return the export rows.
 
-    ``as_of`` (default: the run's start) stamps every exported row.
+    ``as_of`` (default: now) stamps every exported row.
     """
     as_of = as_of or _dt.datetime.now().replace(microsecond=0)
-    path = out_dir or new_run_dir(spark, "batch_decisions_export")
-    decisions = write_and_reload(batch_decisions(spark, data_dir).select(
+    decisions = write_and_reload(batch_decisions(apps, bundle).select(
         "application_id", "clase", "confianza", "score_difuso", "monto", "SalarioNormalizado",
         "ScoreOriginacionMicro"), f"{path}/decisions")
     export = decisions.select(
@@ -177,6 +174,23 @@ def batch_decisions_export(spark: SparkSession, data_dir: str, as_of: _dt.dateti
     return result
 
 
+def batch_decisions_export(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Score the application table and export the results."""
+    apps = tables.load_application_batch(spark, data_dir)
+    return export_decisions(apps, modelling.load(spark, data_dir), out_dir or new_run_dir(spark, "batch_decisions_export"), as_of)
+
+
+def score_application_files(spark: SparkSession, path: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score CSV application files with the model saved in ``model_dir`` and export the results.
+
+    Resubmitted applications are scored once.  A missing path or model is an error.
+    """
+    bundle = M.load_bundle(spark, model_dir)
+    apps = tables.doubles_nan_to_null(tables.read_applications_csv(spark, path).dropDuplicates(["application_id"]))
+    return export_decisions(apps, bundle, out_dir or new_run_dir(spark, "score_application_files")).drop("fecha")
+
+
 def render_decision_reports(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """One plain-text report per decided application, written as a report table."""

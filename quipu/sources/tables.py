@@ -140,10 +140,13 @@ def application_schema_ddl() -> str:
 def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     """A comma-separated application file with a header, unvalidated.
 
-    Columns are bound by header name; values that do not parse as their type
-    become NULL, absent columns are NULL, and extra columns are kept as text.
+    Columns are bound by header name, in any order; all files of a folder share one
+    order, and a file that departs from it is an error.  Empty fields, and values that
+    do not parse as their type, become NULL; a quoted empty field is empty text.  Absent
+    columns are NULL, and extra columns are kept as text.  Quoted line breaks keep Spark
+    from splitting a file, so large batches should come as several files.
     """
-    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    raw = spark.read.options(**{**CSV_OPTIONS, "nullValue": "\u0000"}, enforceSchema="false").csv(path)
     fields = [item.split(" ") for item in application_schema_ddl().split(", ")]
     typed = [(F.col(name).try_cast(kind) if name in raw.columns else F.lit(None).cast(kind)).alias(name)
              for name, kind in fields]

@@ -9,7 +9,7 @@ from quipu.operators import metrics as MT
 from quipu.operators import model as M
 from quipu.plans import modelling
 
-SMALL = M.BoostConfig(max_iter=8, max_depth=3)
+SMALL = M.BoostConfig(max_iter=8, max_depth=3, min_instances_per_node=50)
 
 
 @pytest.fixture(scope="module")
@@ -129,8 +129,9 @@ def test_batch_decisions_report_inputs_as_given(spark, sf001, bundle_dir):
     from quipu.plans.scoring import EXPORTED_INPUTS, batch_decisions
     from quipu.sources import tables
 
-    got = batch_decisions(spark, sf001, M.load_bundle(spark, bundle_dir)).select("application_id", *EXPORTED_INPUTS)
-    given = tables.load_application_batch(spark, sf001).select("application_id", *EXPORTED_INPUTS)
+    apps = tables.load_application_batch(spark, sf001)
+    got = batch_decisions(apps, M.load_bundle(spark, bundle_dir)).select("application_id", *EXPORTED_INPUTS)
+    given = apps.select("application_id", *EXPORTED_INPUTS)
     assert got.schema == given.schema
     assert sorted(got.collect()) == sorted(given.collect())
 
@@ -145,7 +146,7 @@ def test_scoring_odd_applications_one_row_per_id(spark, data_root, bundle_dir):
     odd = os.path.join(data_root, "odd")
     bundle = M.load_bundle(spark, bundle_dir)
     ids = tables.read_table(spark, odd, "applications").select("application_id").distinct().count()
-    batch = batch_decisions(spark, odd, bundle)
+    batch = batch_decisions(tables.load_application_batch(spark, odd), bundle)
     assert batch.count() == batch.select("application_id").distinct().count() == ids
     assert batch.where(F.col("clase").isNull() | F.col("confianza").isNull()).count() == 0
     apps = tables.load_application_batch(spark, odd)
@@ -154,13 +155,70 @@ def test_scoring_odd_applications_one_row_per_id(spark, data_root, bundle_dir):
     assert regional.where(F.col("covid_intensity").isNull() | F.col("temperatura_anomalia").isNull()).count() == 0
 
 
-def test_later_application_finds_the_saved_model(spark, tmp_path, monkeypatch):
-    """A new process has no memory of the training run, only the shared folder."""
+def test_only_training_makes_a_model(spark, tmp_path):
+    """The newest saved model of a folder is used, also by a new process; without one, scoring fails."""
     folder = str(tmp_path)
-    assert modelling.saved_bundle(spark, folder) is None
+    with pytest.raises(FileNotFoundError):
+        modelling.load(spark, folder)
     columns = modelling.REGISTRY_SCHEMA
     rows = [(folder, str(M.BoostConfig()), "old", dt.datetime(2024, 1, 1)), (folder, str(M.BoostConfig()), "new", dt.datetime(2024, 2, 1))]
     spark.createDataFrame(rows, columns).write.mode("append").parquet(modelling._registry(spark))
-    monkeypatch.setattr(modelling, "_bundles", {})
-    monkeypatch.setattr(modelling, "train", lambda *a: pytest.fail("trained again"))
     assert modelling.bundle_path(spark, folder + "/") == "new"
+
+
+def test_nearly_all_trees_split(spark):
+    # Made-up loans: the label follows one feature weakly.
+    loans = spark.range(6000).select(F.col("id").alias("loan_id"), *(F.rand(k).alias(f"x{k}") for k in range(3)), F.rand(9).alias("u"))
+    loans = loans.select("loan_id", F.array("x0", "x1", "x2").alias("features"), (F.col("u") < 0.6 + 0.3 * F.col("x0")).cast("double").alias("label"))
+    model = M.fit_classifier(loans, M.BoostConfig(max_iter=20))
+    again = M.fit_classifier(loans.repartition(7, "u"), M.BoostConfig(max_iter=20))
+    assert sum(t.numNodes > 1 for t in model.trees) >= 19
+    assert model.toDebugString.split("\n", 1)[1] == again.toDebugString.split("\n", 1)[1]
+
+
+def test_files_are_scored_like_the_table(spark, sf001, bundle_dir, tmp_path):
+    from quipu.plans.scoring import batch_decisions, score_application_files
+    from quipu.sources import tables
+    from quipu.sources.sinks import write_csv
+
+    apps = tables.read_table(spark, sf001, "applications")
+    write_csv(apps.select(*reversed(apps.columns)).repartition(3), str(tmp_path / "in"))
+    got = score_application_files(spark, str(tmp_path / "in"), bundle_dir, str(tmp_path / "out"))
+    want = batch_decisions(tables.load_application_batch(spark, sf001), M.load_bundle(spark, bundle_dir))
+    want = want.select("application_id", "clase", "confianza", "score_difuso", "monto", "SalarioNormalizado", "ScoreOriginacionMicro")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert spark.read.parquet(str(tmp_path / "out" / "class_distribution")).count() == 3
+    with pytest.raises(FileNotFoundError):
+        score_application_files(spark, str(tmp_path / "in"), str(tmp_path / "none"))
+
+
+def test_requests_are_decided_by_their_endpoint(spark, sf001, bundle_dir):
+    from quipu.plans import request_decisions as RD
+    from quipu.plans.requests import parse_requests
+    from quipu.plans.scoring import score_prepared
+    from quipu.operators import applications as A
+
+    # Made-up request: one body sent to every endpoint, and once cut short.
+    body = ('{"monto": 9000, "PlazoReal": 12, "TasaEfectiva": 30.5, "EdadDesembolsoNormalizada": 40, "SalarioNormalizado": 1500, '
+            '"Dependientes": 1, "EstadoCivil": "CASADO", "Sexo": 1, "iAntiguedadBancarizado": 30, "MaxMontoInterno": 8000, '
+            '"ScoreOriginacionMicro": 600, "Score_Sobreendeudamiento": 500, "Bal_TotalActivosNormalizado": 1, '
+            '"NetoIngresosNegocioNormalizado": 1, "LiquidezDisponibleNormalizado": 1, "SegmentoCartera": 2, "apoyogobierno": 0}')
+    rows = [(1, RD.HYBRID, "LIMA", body), (2, RD.MODEL_ONLY, None, body), (3, RD.FUZZY_ONLY, None, body), (4, RD.REGIONAL, "lima", body),
+            (5, RD.REGIONAL, "", body), (6, "/api/other", None, body), (7, RD.HYBRID, None, body[:50]), (8, "/api/other", None, "{")]
+    parsed = RD.with_known_endpoint(parse_requests(spark.createDataFrame(rows, "request_id long, endpoint string, departamento string, body string")))
+    intensity = spark.createDataFrame([("LIMA", 1.0)], "region string, intensity double")
+    latest = spark.createDataFrame([(None,)], "anomalia double")
+    bundle = M.load_bundle(spark, bundle_dir)
+    ready = RD.with_region_factors(parsed, intensity, latest)
+    factors = {r.request_id: (r.covid_intensity, r.temperatura_anomalia) for r in ready.collect()}
+    assert factors[1] == factors[5] == (0.3, 0.0) and factors[4] == (1.0, 0.0)
+    got = {r.request_id: r for r in RD.decide_requests(ready, bundle).collect()}
+    assert [got[k].reason for k in range(1, 9)] == [None] * 5 + ["endpoint", "malformed", "endpoint"]
+    assert all(got[k][c] is None for k in (6, 7, 8) for c in RD.DECISION_COLUMNS)
+    assert [got[k].fuente_datos for k in range(1, 6)] == [None, None, None, "TIEMPO_REAL", "ESTATICOS"]
+    assert (got[2].score_difuso, got[2].interpretacion_difusa) == (50.0, "NO APLICADO") and got[2].clase != "MEDIO_RIESGO"
+    s = got[3].score_difuso
+    assert got[3].clase == ("BAJO_RIESGO" if s < 35 else "MEDIO_RIESGO" if s < 65 else "ALTO_RIESGO")
+    same = score_prepared(A.prepare_applications(parsed.where("request_id = 1")), bundle).first()
+    assert (got[1].clase, got[1].confianza, got[1].score_difuso) == (same.clase, same.confianza, same.score_difuso)
+    assert got[5].clase == got[1].clase
