@@ -123,7 +123,8 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training or test, for every prepared loan."""
     loans = prepared_loans(spark, data_dir).select("loan_id", LABEL)
-    return FT.stratified_split(write_and_reload(loans, new_run_dir(spark, "stratified_split")))
+    split = FT.stratified_split(write_and_reload(loans, new_run_dir(spark, "stratified_split")))
+    return split.select("loan_id", LABEL, "split")
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
