@@ -25,6 +25,8 @@ from quipu.llm.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
+#: Variants that one task compares, on average; more fingerprints mean more tasks.
+VARIANTS_PER_TASK = 20_000_000
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -75,7 +77,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, parts: int | None =
     """Links (a, b) that connect all fingerprints at most ``max_bits`` apart.
 
     ``prints`` has distinct values in ``simhash``.  Variants are dealt to
-    ``parts`` tasks by their own hash.  What travels is each fingerprint once for
+    ``parts`` tasks by their own hash, by default as many as keep each task's share
+    of them bounded.  What travels is each fingerprint once for
     a task and two bytes for each variant.  All fingerprints that share a variant
     are within reach of any one that is near it, so each is linked to the smallest
     of those: the links connect the same groups as all pairs would, and their
@@ -84,7 +87,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, parts: int | None =
     near, far = ball_masks(max_bits)
     masks = np.concatenate([near, far])
     n_near = len(near)
-    parts = parts or max(8, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if parts is None:
+        spread = prints.count() * len(masks) // VARIANTS_PER_TASK
+        parts = max(8, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), spread)
     odd = np.uint64(0x9E3779B97F4A7C15)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
