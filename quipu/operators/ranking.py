@@ -13,11 +13,13 @@ executor, a re-planned branch) gives the same ranks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quipu.functions.columns import nan_to_null
 from quipu.session import maybe_broadcast
 
 APPROX_ACCURACY = 10_000
@@ -46,7 +48,11 @@ def value_buckets(df: DataFrame, group_cols: Sequence[str], value_col: str, buck
     schema = agg.schema
     bounds = spark.createDataFrame(rows, schema)
     joined = df.join(F.broadcast(bounds), list(group_cols)) if group_cols else df.crossJoin(F.broadcast(bounds))
-    below = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value_col).cast("double")))
+    value = F.col(value_col).cast("double")
+    # Binary search: each step moves on by a halved stride while the bound there is still below the value.
+    strides = F.array(*[F.lit(1 << k) for k in reversed(range(len(probs).bit_length()))])
+    below = F.aggregate(strides, F.lit(0), lambda at, step: F.when(
+        F.get(F.col("_bounds"), at + step - 1) < value, at + step).otherwise(at))
     return joined.withColumn("_bucket", below).drop("_bounds")
 
 
@@ -78,7 +84,37 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return out.drop("_bucket") if bucket_col == "_bucket" else out
 
 
-SMALL_DISTINCT = 2_000_000
+def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: Callable[[int], Sequence[int]],
+                    partitions: int | None = None) -> dict[str, tuple[int, dict[int, float]]]:
+    """Per column: the number of values, and the exact value at each wanted rank (1 = smallest).
+
+    ``ranks`` gives the wanted ranks for a number of values; NULL and NaN are not
+    values.  Approximate quantiles bracket every rank first.  Only values inside a
+    bracket, a few in ten thousand, are then counted and ranked; a rank that its
+    bracket misses gets a wider one, in the end the whole column.
+    """
+    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
+    sizes = clean.agg(*[F.count(f"c{i}") for i in range(len(cols))]).first()
+    left = [(i, r) for i, n in enumerate(sizes) if n for r in sorted(set(ranks(n)))]
+    found: dict[tuple[int, int], float] = {}
+    slack = 2.0 / APPROX_ACCURACY
+    while left:
+        near = clean.agg(*[F.percentile_approx(f"c{i}", [max(0.0, r / sizes[i] - slack), min(1.0, r / sizes[i] + slack)],
+                                               APPROX_ACCURACY) for i, r in left]).first()
+        below = clean.agg(*[F.count_if(F.col(f"c{i}") < lo) for (i, _), (lo, _) in zip(left, near)]).first()
+        inside = F.array_compact(F.array(*[
+            F.when(F.col(f"c{i}").between(lo, hi), F.struct(F.lit(k).alias("item"), F.col(f"c{i}").alias("value")))
+            for k, ((i, _), (lo, hi)) in enumerate(zip(left, near))]))
+        counts = clean.select(F.explode(inside).alias("s")).groupBy("s.item", "s.value").agg(F.count("*").alias("n")).persist()
+        try:
+            ranked = running_totals(counts, ["item"], ["value"], "n", "cum", partitions)
+            target = F.array(*[F.lit(r - b) for (_, r), b in zip(left, below)])[F.col("item")]
+            hits = ranked.where((F.col("cum") - F.col("n") < target) & (target <= F.col("cum"))).collect()
+        finally:
+            counts.unpersist()
+        found.update({left[h.item]: h.value for h in hits})
+        left, slack = [want for want in left if want not in found], slack * 20
+    return {c: (sizes[i], {r: v for (k, r), v in found.items() if k == i}) for i, c in enumerate(cols)}
 
 
 def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float],
@@ -87,49 +123,19 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
 
     Returns one row per column with ``column_name``, ``n`` and ``q<i>`` for each
     probability (NULL when the column has no values); NULL and NaN are ignored.
-    Values are first counted per distinct value (combined map-side).  When no
-    column has more than ``SMALL_DISTINCT`` distinct values the running counts
-    come from a window per column (one bounded task each); otherwise from the
-    range-partitioned running totals, so no task ever holds a whole column.
     The result is a handful of statistics and is returned as a local table.
     """
-    spark = df.sparkSession
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in value_cols]) \
-             .unpivot([], list(value_cols), "column_name", "value")
-    counts = (long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
-                  .persist())
-    try:
-        widest = counts.groupBy("column_name").count().agg(F.max("count").alias("m")).first().m or 0
-        if widest <= SMALL_DISTINCT:
-            w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-            ranked = counts.withColumn("_cum", F.sum("_cnt").over(w))
-        else:
-            ranked = running_totals(counts, ["column_name"], ["value"], "_cnt", "_cum", partitions)
-        sizes = counts.groupBy("column_name").agg(F.sum("_cnt").alias("n"))
-        targets = []
-        for i, q in enumerate(probs):
-            pos = F.lit(float(q)) * (F.col("n") - 1)
-            targets.append(sizes.select("column_name", F.lit(i).alias("_q"), (F.floor(pos) + 1).alias("_lo"),
-                                        (F.ceil(pos) + 1).alias("_hi"), (pos - F.floor(pos)).alias("_frac")))
-        tgt = targets[0]
-        for t in targets[1:]:
-            tgt = tgt.unionByName(t)
-        start = F.col("_cum") - F.col("_cnt")
-        covers_lo = (start < F.col("_lo")) & (F.col("_lo") <= F.col("_cum"))
-        covers_hi = (start < F.col("_hi")) & (F.col("_hi") <= F.col("_cum"))
-        hits = ranked.join(F.broadcast(tgt), "column_name").where(covers_lo | covers_hi)
-        per_q = hits.groupBy("column_name", "_q", "_frac").agg(
-            F.max(F.when(covers_lo, F.col("value"))).alias("_vlo"),
-            F.max(F.when(covers_hi, F.col("value"))).alias("_vhi"))
-        value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-        found = {(r.column_name, r._q): r.v for r in per_q.select("column_name", "_q", value.alias("v")).collect()}
-        n = {r.column_name: r.n for r in sizes.collect()}
-    finally:
-        counts.unpersist()
-    rows = [(c, int(n.get(c, 0)), *[found.get((c, i)) for i in range(len(probs))]) for c in value_cols]
+    around = lambda n: [rank for q in probs for rank in (floor(q * (n - 1)) + 1, ceil(q * (n - 1)) + 1)]
+    rows = []
+    for c, (n, values) in values_at_ranks(df, value_cols, around, partitions).items():
+        row = []
+        for q in probs if n else []:
+            at = q * (n - 1)
+            low, high = values[floor(at) + 1], values[ceil(at) + 1]
+            row.append(low + (high - low) * (at - floor(at)))
+        rows.append((c, n, *(row or [None] * len(probs))))
     ddl = "column_name string, n bigint, " + ", ".join(f"q{i} double" for i in range(len(probs)))
-    return spark.createDataFrame(rows, ddl)
+    return df.sparkSession.createDataFrame(rows, ddl)
 
 
 def smallest_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],

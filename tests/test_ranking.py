@@ -93,9 +93,9 @@ def test_running_totals_many_value_buckets(spark):
         assert r.cum == acc[r.g]
 
 
-def test_exact_quantiles_bucketed_path(spark, monkeypatch):
+def test_exact_quantiles_when_brackets_miss(spark, monkeypatch):
     import quipu.operators.ranking as RK
-    monkeypatch.setattr(RK, "SMALL_DISTINCT", 10)
+    monkeypatch.setattr(RK, "APPROX_ACCURACY", 20)  # coarse brackets, some of which have to be widened
     rng = np.random.default_rng(11)
     x = rng.normal(size=3001).round(3)
     y = rng.integers(0, 40, size=3001).astype(float)
