@@ -106,8 +106,11 @@ def attach_factors(df: DataFrame, factors: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(factors))
 
 
-def prepare_loans(deduped: DataFrame, factors: DataFrame) -> DataFrame:
-    """All steps after the dedup; ``deduped`` is read several times, so it should be a written table."""
+def clean_loans(deduped: DataFrame) -> DataFrame:
+    """All steps between the dedup and the external factors.
+
+    ``deduped`` is read several times, so it should be a written table.
+    """
     stats = loan_statistics(deduped)
     out = with_debt_income_ratio(deduped).crossJoin(F.broadcast(stats))
     out = with_minmax_prior_debt(out, stats)
@@ -116,5 +119,9 @@ def prepare_loans(deduped: DataFrame, factors: DataFrame) -> DataFrame:
     out = with_zero_fill(out)
     out = with_recoded_marital(out)
     out = valid_labels(out)
-    out = out.drop(*[c for c in out.columns if c.startswith("_")])
-    return attach_factors(out, factors)
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def prepare_loans(deduped: DataFrame, factors: DataFrame) -> DataFrame:
+    """All steps after the dedup, with the same ``factors`` for every loan."""
+    return attach_factors(clean_loans(deduped), factors)

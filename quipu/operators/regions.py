@@ -123,6 +123,40 @@ def region_case_stats(cases: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("risk_class").alias("impacto"))
 
 
+def monthly_region_cases(cases: DataFrame, offices: DataFrame) -> DataFrame:
+    """(region, anio, mes, casos, covid_intensity) per office region and month with cases.
+
+    A case counts for every region whose name its location contains.  The intensity is
+    the share of the largest such count.
+    """
+    per_location = (cases.where(F.col("DEPARTAMENTO").isNotNull() & F.col("fecha").isNotNull())
+                    .groupBy(F.upper("DEPARTAMENTO").alias("_loc"), F.year("fecha").alias("anio"), F.month("fecha").alias("mes"))
+                    .agg(F.count(F.lit(1)).alias("_n")))
+    default = offices.sparkSession.range(1).select(F.lit(DEFAULT_REGION).alias("region"))
+    names = offices.select("region").where(F.col("region").isNotNull()).union(default).distinct()
+    per = (per_location.join(maybe_broadcast(names), F.col("_loc").contains(F.upper(strip_ws("region"))))
+           .groupBy("region", "anio", "mes").agg(F.sum("_n").alias("casos")))
+    top = per.agg(F.max("casos").alias("_top"))
+    return per.crossJoin(F.broadcast(top)).withColumn("covid_intensity", F.col("casos") / F.col("_top")).drop("_top")
+
+
+def anomaly_by_month(temps: DataFrame) -> DataFrame:
+    """(anio, mes, temperatura_anomalia): standardised anomaly per month, however the month is written."""
+    months = temps.where(F.col("mes").isNotNull()).withColumn("AnioMes", F.date_format("mes", "yyyy-MM"))
+    month = F.to_date(F.concat("AnioMes", F.lit("-01")))
+    return monthly_temperature_zscore(months).select(
+        F.year(month).alias("anio"), F.month(month).alias("mes"), F.col("z").alias("temperatura_anomalia"))
+
+
+def with_local_factors(loans: DataFrame, cases: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Add casos, covid_intensity and temperatura_anomalia of each loan's region and month; 0 where there are none.
+
+    Spark broadcasts the two monthly tables by their size at run time.
+    """
+    return (loans.join(cases, ["region", "anio", "mes"], "left").join(anomalies, ["anio", "mes"], "left")
+            .fillna(0, ["casos"]).fillna(0.0, ["covid_intensity", "temperatura_anomalia"]))
+
+
 def region_temperature(regions: DataFrame, latest: DataFrame) -> DataFrame:
     """Per region: coordinates, latest anomaly, historic mean and current temperature."""
     media = F.coalesce(F.col("mean_temp"), F.lit(DEFAULT_MEAN_TEMPERATURE))

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.functions.columns import strip_ws
+from quipu.operators import loans as L
+from quipu.operators.ranking import running_totals
+from quipu.plans.loans import PREPARED_COLUMNS
+from quipu.plans.regions import global_factors
 from quipu.session import maybe_broadcast, new_run_dir, write_and_reload
 from quipu.sources import schemas as S
 from quipu.sources import tables
@@ -81,3 +85,44 @@ def parse_loan_file(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines = tables.read_table(spark, data_dir, "loan_file_lines").dropDuplicates(["file_name", "line_no"])
     repaired = write_and_reload(repair_lines(lines), f"{path}/repaired")
     return write_and_reload(parse_lines(repaired), f"{path}/loans")
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line bytes) of the export files at ``path``.
+
+    Large files are split; each block numbers its own lines and the blocks' sizes give the rest.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("line"))
+    lines = write_and_reload(lines, new_run_dir(spark, "export_lines"))
+    numbered = running_totals(lines, ["file_name"], ["at"], F.lit(1), "line_no", bucket_col="block")
+    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
+def prepare_export_lines(lines: DataFrame, factors: DataFrame, path: str) -> DataFrame:
+    """Prepared loans from raw export lines, written to ``path`` with all columns.
+
+    Of loans equal in all 24 columns, the one in the first file by name, then on the
+    first line, stays.  ``path``/dedup_report counts the others.  A file that lacks one
+    of the columns is an error.
+    """
+    repaired = write_and_reload(repair_lines(lines), f"{path}/repaired")
+    loans = write_and_reload(parse_lines(repaired), f"{path}/loans")
+    deduped = L.dedup_loans(loans.withColumn("loan_id", F.struct("file_name", "line_no")))
+    deduped = write_and_reload(deduped.select("loan_id.*", *S.LOAN_COLUMNS), f"{path}/deduplicated")
+    n_in, n_out = loans.count(), deduped.count()
+    (lines.sparkSession.createDataFrame([(n_in, n_out, n_in - n_out)], "input_rows long, output_rows long, removed long")
+     .write.parquet(f"{path}/dedup_report"))
+    return write_and_reload(L.prepare_loans(deduped, factors), f"{path}/prepared")
+
+
+def prepare_loan_exports(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+    """From raw export files to the prepared training table in one run.
+
+    The lines come from the files at ``export_path`` or, without one, from the table of raw lines.
+    """
+    lines = (read_export_lines(spark, export_path) if export_path else
+             tables.read_table(spark, data_dir, "loan_file_lines").dropDuplicates(["file_name", "line_no"]))
+    prepared = prepare_export_lines(lines, global_factors(spark, data_dir), new_run_dir(spark, "prepare_loan_exports"))
+    return prepared.select("file_name", "line_no", *[c for c in PREPARED_COLUMNS if c != "loan_id"])

@@ -45,7 +45,8 @@ def head_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
 
 def deduplicated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans without repeats on the 24 model columns (smallest id kept)."""
-    return L.dedup_loans(tables.load_loans(spark, data_dir, extra=(S.ARREARS,)), carry=(S.ARREARS,))
+    loans = tables.load_loans(spark, data_dir, extra=(S.ARREARS,))
+    return L.dedup_loans(loans, carry=tuple(c for c in (S.ARREARS,) if c in loans.columns))
 
 
 def dedup_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,19 +152,35 @@ def office_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.office_region(loans, tables.load_offices(spark, data_dir))
 
 
-def prepared_loans(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The full training preparation (all 24 columns plus derived ones).
+def _written_once(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The deduplicated loans as a table in ``path``.
 
-    The deduplicated loans are written to ``path`` first: every statistic and every
-    later step then reads them instead of repeating the widest shuffle.
+    Every statistic and every later step reads it instead of repeating the widest shuffle.
     """
-    path = path or new_run_dir(spark, "prepared_loans")
-    loans = tables.load_loans(spark, data_dir, extra=(S.ARREARS,))
-    carry = tuple(c for c in (S.ARREARS,) if c in loans.columns)
-    deduped = write_and_reload(L.dedup_loans(loans, carry), f"{path}/deduplicated")
+    return write_and_reload(deduplicated_loans(spark, data_dir), f"{path}/deduplicated")
+
+
+def prepared_loans(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The full training preparation (all 24 columns plus derived ones)."""
+    deduped = _written_once(spark, data_dir, path or new_run_dir(spark, "prepared_loans"))
     return L.prepare_loans(deduped, global_factors(spark, data_dir))
 
 
+def attach_local_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared loans with the factors of their own region and grant month, written as a table.
+
+    Loans of one region and month share their factors, so a model can learn from them,
+    which it cannot from one average for all loans.
+    """
+    path = new_run_dir(spark, "attach_local_factors")
+    offices = tables.load_offices(spark, data_dir)
+    loans = R.office_region(L.clean_loans(_written_once(spark, data_dir, path)), offices)
+    cases = R.monthly_region_cases(tables.load_case_reports(spark, data_dir), offices)
+    anomalies = R.anomaly_by_month(tables.load_temperature(spark, data_dir))
+    prepared = write_and_reload(R.with_local_factors(loans, cases, anomalies), f"{path}/prepared")
+    return prepared.select("loan_id", "region", "anio", "mes", "casos", "covid_intensity", "temperatura_anomalia")
+
+
 def write_prepared(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Run the preparation, writing the deduplicated and the prepared tables."""
     prepared = write_and_reload(prepared_loans(spark, data_dir, path), f"{path}/prepared")

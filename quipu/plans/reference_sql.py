@@ -521,6 +521,50 @@ FEEDBACK_DRIFT_BY_CLASS_SQL = """SELECT CAST(date_trunc('month', fecha_feedback)
   100.0 * count(*) FILTER (WHERE correcto) / count(*) AS accuracy
 FROM feedback_log GROUP BY ALL"""
 
+ATTACH_LOCAL_FACTORS_SQL = f"""WITH {PREPARED_CTE},
+names AS (SELECT region FROM offices WHERE region IS NOT NULL UNION SELECT 'LIMA'),
+dated AS (SELECT upper(DEPARTAMENTO) AS d, {_case_date('FECHA_RESULTADO')} AS f FROM case_reports),
+per AS (SELECT region, year(f) AS anio, month(f) AS mes, count(*) AS casos
+  FROM dated JOIN names ON contains(d, upper({STRIP.format('region')})) WHERE f IS NOT NULL GROUP BY ALL),
+months AS (SELECT {_month('AnioMes')} AS m, avg(CASE WHEN isnan(TempDiff) THEN NULL ELSE TempDiff END) AS t
+  FROM temperature_readings GROUP BY ALL),
+known AS (SELECT * FROM months WHERE m IS NOT NULL AND t IS NOT NULL),
+z AS (SELECT year(m) AS anio, month(m) AS mes, (t - (SELECT avg(t) FROM known)) / ((SELECT stddev_samp(t) FROM known) + 1e-5) AS z FROM known),
+placed AS (SELECT pl.loan_id, coalesce(o.region, 'LIMA') AS region, anio, mes FROM pl LEFT JOIN offices o ON pl.IdOficinaDesembolso = o.office_id)
+SELECT loan_id, placed.region, placed.anio, placed.mes, coalesce(casos, 0) AS casos,
+  coalesce(casos / (SELECT max(casos) FROM per), 0.0) AS covid_intensity, coalesce(z.z, 0.0) AS temperatura_anomalia
+FROM placed LEFT JOIN per ON per.region = placed.region AND per.anio = placed.anio AND per.mes = placed.mes
+LEFT JOIN z ON z.anio = placed.anio AND z.mes = placed.mes"""
+
+WATCHED = ["monto", "PlazoReal", "TasaEfectiva", "SalarioNormalizado", "EdadDesembolsoNormalizada", "Dependientes",
+           "iAntiguedadBancarizado", "ScoreOriginacionMicro", "Score_Sobreendeudamiento", "MaxMontoInterno",
+           "Bal_TotalActivosNormalizado", "NetoIngresosNegocioNormalizado", "LiquidezDisponibleNormalizado"]
+
+
+def _values(source: str, month: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS feature, {month} AS mes, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL "
+                              f"ELSE CAST({c} AS DOUBLE) END AS x FROM {source}" for c in WATCHED)
+
+
+INPUT_DRIFT_REPORT_SQL = f"""WITH {DEDUP_CTE}, {APPS_CTE},
+ref AS ({_values('(SELECT * FROM dd WHERE Class_202309FM IN (0, 1))', 'NULL::DATE')}),
+cur AS ({_values('(SELECT * FROM apps WHERE received_at IS NOT NULL)', "CAST(date_trunc('month', received_at) AS DATE)")}),
+ranked AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS r,
+  count(*) OVER (PARTITION BY feature) AS n FROM ref WHERE x IS NOT NULL),
+cuts AS (SELECT feature, list(DISTINCT x) AS c FROM ranked, range(1, 10) t(k) WHERE r = (k * n + 9) // 10 GROUP BY feature),
+binned AS (SELECT feature, mes, CASE WHEN x IS NULL THEN -1 ELSE len(list_filter(coalesce(c, []), lambda v: v < x)) END AS bin
+  FROM (SELECT * FROM ref UNION ALL SELECT * FROM cur) LEFT JOIN cuts USING (feature)),
+sizes AS (SELECT feature, mes, count(*) AS n FROM binned GROUP BY ALL),
+cells AS (SELECT s.feature, s.mes, s.n, b.bin, greatest(0.0001, count(x.bin) / s.n) AS share, count(x.bin) AS k
+  FROM sizes s CROSS JOIN range(-1, 10) b(bin)
+  LEFT JOIN binned x ON x.feature = s.feature AND x.mes IS NOT DISTINCT FROM s.mes AND x.bin = b.bin
+  GROUP BY s.feature, s.mes, s.n, b.bin)
+SELECT q.feature, q.mes, q.n, 100.0 * sum(q.k) FILTER (WHERE q.bin = -1) / q.n AS pct_null,
+  sum((q.share - p.share) * ln(q.share / p.share)) AS psi
+FROM cells q JOIN cells p ON p.feature = q.feature AND p.bin = q.bin AND p.mes IS NULL
+WHERE q.mes IS NOT NULL GROUP BY q.feature, q.mes, q.n"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     out = {}

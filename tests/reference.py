@@ -8,9 +8,9 @@ import os
 import duckdb
 import pandas as pd
 
-from quipu.plans import applications, feedback, loans, regions, requests, scoring, files, modelling
+from quipu.plans import applications, feedback, loans, monitoring, regions, requests, scoring, files, modelling
 
-PLAN_MODULES = [loans, regions, applications, feedback, requests, scoring, files, modelling]
+PLAN_MODULES = [loans, regions, applications, feedback, requests, scoring, files, modelling, monitoring]
 TABLES = ["loan_history", "loan_file_lines", "case_reports", "temperature_readings", "regions", "offices",
           "applications", "api_requests", "feedback_log", "outcome_reports"]
 
