@@ -19,22 +19,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """batch id -> folder of one committed attempt."""
+def _batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """batch id -> its folder, from one listing."""
     fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return {}
-    out: dict[int, str] = {}
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch_id=")):
-            continue
-        batch = int(name.split("=", 1)[1])
-        runs = sorted(r.getPath().toString() for r in fs.listStatus(st.getPath()) if r.isDirectory())
-        done = [r for r in runs if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(r + "/_SUCCESS"))]
-        if done:
-            out[batch] = done[0]
-    return out
+    found = fs.listStatus(root) if fs.exists(root) else []
+    named = [(st.getPath().getName(), st.getPath().toString()) for st in found if st.isDirectory()]
+    return {int(name.split("=", 1)[1]): folder for name, folder in named if name.startswith("batch_id=")}
+
+
+def _committed(spark: SparkSession, folder: str) -> str | None:
+    """One committed attempt of a batch."""
+    fs, root = _fs(spark, folder)
+    runs = sorted(r.getPath().toString() for r in fs.listStatus(root) if r.isDirectory())
+    return next((r for r in runs if fs.exists(_fs(spark, r + "/_SUCCESS")[1])), None)
 
 
 class BatchTable:
@@ -49,14 +46,13 @@ class BatchTable:
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The output of the last committed batch (for complete-mode state)."""
-        batches = _committed_batches(spark, self.path)
-        if not batches:
-            return None
-        return spark.read.parquet(batches[max(batches)])
+        batches = _batches(spark, self.path)
+        # Newest first: all but the last one or two are never looked into.
+        done = next(filter(None, (_committed(spark, batches[b]) for b in sorted(batches, reverse=True))), None)
+        return spark.read.parquet(done) if done else None
 
     def all_batches(self, spark: SparkSession) -> DataFrame | None:
         """Union of one committed attempt of every batch (for append output)."""
-        batches = _committed_batches(spark, self.path)
-        if not batches:
-            return None
-        return spark.read.parquet(*[batches[b] for b in sorted(batches)])
+        batches = _batches(spark, self.path)
+        done = [run for b in sorted(batches) if (run := _committed(spark, batches[b]))]
+        return spark.read.parquet(*done) if done else None

@@ -5,8 +5,8 @@
 * regional decisions: applications -> hybrid decisions with region factors
   resolved again for every micro-batch, so each batch sees the factor
   sources (e.g. the case-count stream's per-region table) as they stand.
-* request validation: scoring requests -> a typed valid sink and a
-  quarantine sink, each a file sink with its own checkpoint.
+* request validation: scoring requests -> typed valid requests and a
+  quarantine, two folders of one file sink.
 * feedback metrics: running (prediction, outcome) counts; after each batch
   the counts, accuracy and retraining flag are published as a table.
 * case counts: running counts per raw location; after each batch they are
@@ -127,22 +127,22 @@ def validated_requests(requests: DataFrame) -> DataFrame:
     return checked.withColumn("valid_final", F.col("valid") & F.col("valido"))
 
 
-def request_validation_streams(spark: SparkSession, valid: StreamPaths, quarantine: StreamPaths,
-                               schema: StructType, files_per_batch: int | None = None,
-                               available_now: bool = True) -> list[StreamingQuery]:
-    """Two file sinks fed from the same arriving requests: valid and quarantined."""
-    queries = []
-    for paths, keep in ((valid, F.col("valid")), (quarantine, ~F.col("valid"))):
-        reqs = _source(spark, paths.source, schema, files_per_batch).dropDuplicates(["request_id"])
-        out = validated_requests(reqs).where(keep)
-        cols = ["request_id", "received_at", "endpoint", "valid", "valid_final", "reason"]
-        # Valid requests go on with all their typed fields, ready to be scored.
-        cols += ["body"] if paths is quarantine else ["departamento", *S.REQUEST_REQUIRED, *S.REQUEST_OPTIONAL]
-        writer = (out.select(*cols).writeStream.format("parquet")
-                  .option("checkpointLocation", paths.checkpoint).option("path", paths.sink)
-                  .outputMode("append"))
-        queries.append(_run(writer, available_now))
-    return queries
+def request_validation_stream(spark: SparkSession, paths: StreamPaths, schema: StructType,
+                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Check arriving requests once per id and sort them into ``queue=valid`` and ``queue=quarantine``.
+
+    Both folders belong to one sink with one commit log, so each request is parsed once
+    and lands in exactly one of them.  Valid requests carry all their typed fields, ready
+    to be scored; rejected ones carry their raw body and the reason.
+    """
+    reqs = _source(spark, paths.source, schema, files_per_batch).dropDuplicates(["request_id"])
+    out = validated_requests(reqs).select(
+        "request_id", "received_at", "endpoint", "departamento", "valid", "valid_final", "reason",
+        F.when(~F.col("valid"), F.col("body")).alias("body"), *S.REQUEST_REQUIRED, *S.REQUEST_OPTIONAL,
+        F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")).alias("queue"))
+    writer = (out.writeStream.format("parquet").partitionBy("queue")
+              .option("checkpointLocation", paths.checkpoint).option("path", paths.sink).outputMode("append"))
+    return _run(writer, available_now)
 
 
 def feedback_metrics_stream(spark: SparkSession, paths: StreamPaths, schema: StructType,

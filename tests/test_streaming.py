@@ -55,17 +55,18 @@ def test_request_stream_dedups_retries_across_batches(spark, tmp_path):
             (2, T0, "/api/predict", None, good.replace('"monto": 1000', '"monto": "mil"')),
             (3, T0, "/api/predict", None, good[:50])]
     base = tmp_path / "req"
-    source = str(base / "in")
-    valid = S.StreamPaths(source, str(base / "valid"), str(base / "valid_ckpt"))
-    quarantine = S.StreamPaths(source, str(base / "bad"), str(base / "bad_ckpt"))
+    paths = S.StreamPaths(str(base / "in"), str(base / "out"), str(base / "ckpt"))
     st = spark.createDataFrame([], schema).schema
-    _land(spark, rows[:2], schema, source)
-    _run(S.request_validation_streams(spark, valid, quarantine, st))
-    _land(spark, [rows[0], rows[2]], schema, source)  # request 1 retried after the restart
-    _run(S.request_validation_streams(spark, valid, quarantine, st))
-    ok = spark.read.parquet(valid.sink).collect()
-    bad = {r.request_id: r.reason for r in spark.read.parquet(quarantine.sink).collect()}
-    assert [r.request_id for r in ok] == [1] and ok[0].valid_final
+    _land(spark, rows[:2], schema, paths.source)
+    _run([S.request_validation_stream(spark, paths, st)])
+    _land(spark, [rows[0], rows[2]], schema, paths.source)  # request 1 retried after the restart
+    _run([S.request_validation_stream(spark, paths, st)])
+    out = spark.read.parquet(paths.sink)
+    ok = out.where("queue = 'valid'").collect()
+    rejected = out.where("queue = 'quarantine'").collect()
+    bad = {r.request_id: r.reason for r in rejected}
+    assert [r.request_id for r in ok] == [1] and ok[0].valid_final and ok[0].monto == 1000 and ok[0].body is None
+    assert len(rejected) == 2 and all(r.body for r in rejected)
     assert bad == {2: "monto", 3: "malformed"}
     batch = {r.request_id: r.reason for r in parse_requests(spark.createDataFrame(rows, schema)).collect()}
     assert batch == {1: None, **bad}
