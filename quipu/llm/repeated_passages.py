@@ -10,7 +10,8 @@ The arrays form a family of levels.  A new batch gets its own array, is merge-sc
 against every level for prefixes that occur there too, and then joins the levels:
 two of equal size merge into one of twice the size, so a suffix is rewritten only a
 logarithmic number of times.  Prefixes found twice are the candidates for long
-matches.  Only the text around those is compared in full, to the byte.
+matches.  Only the text around those is compared passage by passage, at every byte, by
+64-bit hashes of the passages.
 """
 
 from __future__ import annotations
