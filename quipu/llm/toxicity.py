@@ -40,17 +40,18 @@ SIGN, MARK, DIGIT, AGAIN, JOINED, GAP = (log(p) for p in (0.1, 0.02, 0.0001, 0.0
 #: from U+00DF to U+00FF, 60 all further Latin letters.
 ALPHABET = 61
 _CODES = np.array([c - 96 if 97 <= c <= 122 else c - 0xDF + 27 if 0xDF <= c <= 0xFF else 60 if 0x100 <= c < 0x250 else 0 for c in range(0x251)])
+_CODE_LIST = _CODES.tolist()
 
 WORDS = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(STANDS_FOR))
-#: A token that may hide a word: signs among letters, a letter three times, letters parted by marks.
-DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|(?:^|[^\w])[{_SIGNS}]+[^\W\d_]|[^\W\d_][0-9$@]+(?:$|\W)|([^\W\d_])\1\1|^\w(?:[.*_-]\w){{2,}}$")
-THRICE = re.compile(r"(.)\1\1")
+#: A token that may hide a word: signs among letters, a letter twice, letters parted by marks.
+DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|(?:^|[^\w])[{_SIGNS}]+[^\W\d_]|[^\W\d_][0-9$@]+(?:$|\W)|([^\W\d_])\1|^\w(?:[.*_-]\w){{2,}}$")
+TWICE = re.compile(r"(.)\1+")
+#: A letter held down.  No word has it more than three times in a row, so the rest tells nothing.
+HELD = re.compile(r"([^\W\d_])\1{3,}")
 #: Single signs with a space between them.
 SPACED = re.compile(r"(?<=\s)\S(?: \S){2,}(?=\s)")
 PARTED = re.compile(r".(?:[ .*_-].)+", re.S)
-#: Longer tokens are codes and keys, not spelling; they are taken as written.
-LONGEST_WORD = 40
 
 
 def codes(text: str) -> np.ndarray:
@@ -106,40 +107,59 @@ def lattice(stretch: str) -> list[list[tuple[str, float]]]:
 
 def restore(stretch: str, model: np.ndarray) -> str:
     """The most likely letters behind a stretch in lower case, by Viterbi over pairs of characters."""
-    if len(stretch) > LONGEST_WORD and not PARTED.fullmatch(stretch):
-        return stretch
-    best = {(0, 0): (0.0, "")}
-    for options in [*lattice(stretch), [(" ", 0.0)]]:
-        step: dict[tuple[int, int], tuple[float, str]] = {}
+    # Letters so far are linked, each to those before it: copying them at every step would take
+    # time with the square of a long stretch.
+    best = {(0, 0): (0.0, None)}
+    for options in [*lattice(HELD.sub(r"\1\1\1", stretch)), [(" ", 0.0)]]:
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (p, text) in best.items():
             for letter, cost in options:
                 if letter == "" or (letter == " " and b == 0):
                     key, q, now = (a, b), p + cost, text
                 else:
-                    c = int(codes(letter)[0])
-                    key, q, now = (b, c), p + cost + float(model[a, b, c]), text + letter
+                    c = _CODE_LIST[min(ord(letter), 0x250)]
+                    key, q, now = (b, c), p + cost + model.item(a, b, c), (text, letter)
                 if key not in step or step[key][0] < q:
                     step[key] = (q, now)
         best = step
-    return max(best.values())[1].strip()
+    text, letters = max(best.values(), key=lambda found: found[0])[1], []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
+
+
+def likelihood(word: str, model: np.ndarray) -> float:
+    """Log-probability of a word's letters."""
+    c = codes(f"  {word} ")
+    return float(model[c[:-2], c[1:-1], c[2:]].sum())
 
 
 class TokenWords(dict):
     """The words behind each token, worked out once; emptied when it grows large.
 
-    With ``only``, other words are left out.
+    With ``only``, other words are left out.  These words are also held against a token
+    with repeated letters one by one, for the most likely letters may leave out one too many.
     """
 
     def __init__(self, model: np.ndarray, only=None):
         super().__init__()
         self.model, self.only = model, only
+        self.alike: dict[str, list[str]] = {}
+        for word in only or ():
+            self.alike.setdefault(TWICE.sub(r"\1", word), []).append(word)
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) > 300_000:
             self.clear()
         plain = token.lstrip("\"'(").rstrip(".,;:!?\"')")
-        if plain.isalpha() and not THRICE.search(plain):
+        if plain.isalpha():
             words = {plain}
+            if TWICE.search(plain):
+                words.update(restore(plain, self.model).split())
+                written = likelihood(plain, self.model)
+                words.update(w for w in self.alike.get(TWICE.sub(r"\1", plain), ())
+                             if len(w) < len(plain) and likelihood(w, self.model) + AGAIN * (len(plain) - len(w)) > written)
         else:
             words = set(WORDS.findall(token))
             if PARTED.fullmatch(token) or DISGUISED.search(token):
