@@ -49,8 +49,12 @@ DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|(?:^|[^\w])[{_SIGNS}]+[^\W
 TWICE = re.compile(r"(.)\1+")
 #: A letter held down.  No word has it more than three times in a row, so the rest tells nothing.
 HELD = re.compile(r"([^\W\d_])\1{3,}")
-#: Single signs with a space between them.
-SPACED = re.compile(r"(?<=\s)\S(?: \S){2,}(?=\s)")
+#: Single signs with white space between them, and punctuation at the ends.
+SPACED = re.compile(r"(?<!\S)(?:[^\w\s]|_)*\S(?:\s+\S){2,}(?:[^\w\s]|_)*(?!\S)")
+#: White space other than one space: a gap between words, if the letters have narrower ones.
+WIDE = re.compile(r"\s{2,}|[^\S ]")
+#: A token without the punctuation at its ends.
+CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.S)
 PARTED = re.compile(r".(?:[ .*_-].)+", re.S)
 
 
@@ -154,24 +158,35 @@ class TokenWords(dict):
             self.clear()
         plain = token.lstrip("\"'(").rstrip(".,;:!?\"')")
         if plain.isalpha():
-            words = {plain}
-            if TWICE.search(plain):
-                words.update(restore(plain, self.model).split())
-                written = likelihood(plain, self.model)
-                words.update(w for w in self.alike.get(TWICE.sub(r"\1", plain), ())
-                             if len(w) < len(plain) and likelihood(w, self.model) + AGAIN * (len(plain) - len(w)) > written)
+            words, hidden = {plain}, [plain] if TWICE.search(plain) else []
         else:
             words = set(WORDS.findall(token))
-            if PARTED.fullmatch(token) or DISGUISED.search(token):
-                words.update(restore(token, self.model).split())
+            # A sign at either end may be a letter or punctuation, so both are tried.
+            hidden = [s for s in {token, *(m[0] for m in [CORE.search(token)] if m)} if PARTED.fullmatch(s) or DISGUISED.search(s)]
+        for stretch in hidden:
+            words.update(restore(stretch, self.model).split())
+        if self.alike:
+            words.update([w for word in words if TWICE.search(word) for w in self.typed_again(word)])
         value = self[token] = tuple(words if self.only is None else words & self.only)
         return value
 
+    def typed_again(self, written: str) -> list[str]:
+        """Those of the wanted words that are likelier than what is written, given that letters may repeat."""
+        alike = [w for w in self.alike.get(TWICE.sub(r"\1", written), ()) if len(w) < len(written)]
+        return [w for w in alike if likelihood(w, self.model) + AGAIN * (len(written) - len(w)) > likelihood(written, self.model)]
+
+
+def spaced_out(text: str) -> Iterator[str]:
+    """Stretches of single signs, as one and cut at wide gaps, with one space between signs."""
+    for stretch in SPACED.findall(text):
+        yield " ".join(stretch.split())
+        yield from WIDE.split(stretch)
+
 
 def restored_words(text: str | None, tokens: TokenWords) -> set[str]:
     """Different words of a whole text, those behind disguised spelling included."""
-    text = f" {(text or '').lower()} "
-    return set().union(*map(tokens.__getitem__, {*text.split(), *SPACED.findall(text)}))
+    text = (text or "").lower()
+    return set().union(*map(tokens.__getitem__, {*text.split(), *spaced_out(text)}))
 
 
 def word_evidence(docs: DataFrame, labels: DataFrame, model: np.ndarray, label: str = "toxic",

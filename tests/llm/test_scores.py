@@ -37,11 +37,15 @@ def test_disguised_words_are_restored(reviewed):
     model = toxicity.character_model(docs)
     evidence, base = toxicity.word_evidence(docs, labels, model)
     assert set(evidence) == {"blorgface"}
+    # Disguises of the insult, made up for the test.
     texts = ["you Blorgface!", "you bl0rgf4ce", "b l o r g f a c e", "b.l.o.r.g.f.a.c.e", "blorgfaaaace",
-             "bloorgface", "bblloorrggffaaccee!", f"bl{'o' * 60}rgface", f"bl0rgf{'a' * 60}ce", "you are kind", "", None]
+             "bloorgface", "bblloorrggffaaccee!", f"bl{'o' * 60}rgface", f"bl0rgf{'a' * 60}ce",
+             "you b l o r g f a c e.", "“b l o r g f a c e”, they said", "b  l  o  r  g  f  a  c  e", "b\tl o r\ng f a c e", "a b c  b l o r g f a c e",
+             *(form.format(word) for word in ("b.l.o.r.g.f.a.c.e", "b l o r g f a c e", "bl0rgf4ce", "blorgfaaaace") for form in ("{}.", "{}, you", '"{}"', "({})!")),
+             "you are kind", "", None]
     rows = docs.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = [r.score for r in toxicity.score(rows, model, evidence, base).orderBy("doc_id").collect()]
-    assert [s >= 0.5 for s in scores] == [True] * 9 + [False] * 3
+    assert [s >= 0.5 for s in scores] == [True] * 30 + [False] * 3
 
 
 def plain_measure(text):
