@@ -27,16 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id.
-
-    Of rows that repeat an id one stays; rows without an id all stay.
-    """
-    groups = saved(simhash_dedup.near_duplicates(docs), "near-copies")
-    copies = saved(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    repeats = saved(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    firsts = docs.join(copies, "doc_id", "left_anti")
-    return (firsts.join(repeats, "doc_id", "left_anti")
-            .unionByName(firsts.join(repeats, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
+    """One document of each near-duplicate group, that with the smallest id."""
+    return simhash_dedup.one_of_each_group(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -145,6 +145,20 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, parts: int | None =
     return emitted.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
+def linked(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, simhash, component, component_id) per row of ``docs``.
+
+    Groups differ in ``component``, a fingerprint, even where texts of two groups share an id.
+    """
+    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
+    groups = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
+    found = saved(connected_components(near_links(groups, max_bits)), "print-components")
+    groups = groups.join(found.withColumnRenamed("node", "simhash"), "simhash", "left")
+    groups = groups.select("simhash", "least", F.coalesce("component", "simhash").alias("component"))
+    roots = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.join(roots, "component").select("simhash", "component", "component_id"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) per row of ``docs``.
 
@@ -154,15 +168,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     have the fingerprint 0 and are linked like any other.  Null ids take part but
     never name a component unless all ids of it are null.
     """
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    groups = prints.groupBy("simhash").agg(F.min("doc_id").alias("least"))
-    found = saved(connected_components(near_links(groups, max_bits)), "print-components")
-    groups = groups.join(found.withColumnRenamed("node", "simhash"), "simhash", "left")
-    groups = groups.select("simhash", "least", F.coalesce("component", "simhash").alias("component"))
-    roots = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(roots, "component").select("simhash", "component_id")
-    return (prints.join(named, "simhash")
-            .select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"))
+    return linked(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of each near-duplicate group, that with the smallest id; null ids come last.
+
+    A row is known by its id and fingerprint together, so texts that share an id stay apart.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "simhash")).alias("first")
+    firsts = saved(linked(docs).groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.simhash").alias("first_print")), "firsts")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [simhash((t.as_py() or "").encode()) for t in batch.column("text")]
+            yield batch.append_column("own_print", pa.array(np.array(made, np.uint64).view(np.int64)))
+
+    marked = docs.mapInArrow(run, docs.select("*", F.lit(0).cast("long").alias("own_print")).schema)
+    kept = marked.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("own_print") == F.col("first_print")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "own_print"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

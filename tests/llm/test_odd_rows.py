@@ -6,6 +6,7 @@ import corpus_pipeline
 from quipu.llm import (domain_mixing, length_buckets, personal_data, pivot_search, quality_classifier, quality_rules,
                        repeated_passages, simhash_dedup, toxicity, web_archive)
 from quipu.session import new_run_dir
+from tests.llm.conftest import prose
 
 
 def scored_toxicity(docs, labels):
@@ -56,3 +57,10 @@ def test_pipeline_stages(spark, odd_docs, labels):
 def test_one_of_each_group_stays(spark, odd_docs):
     kept = [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, odd_docs, "").collect()]
     assert sorted(kept, key=str) == sorted([1, 4, 5, 7, 8, None, 10], key=str)
+
+
+def test_one_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, c), (None, c), (None, d), (None, d)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
