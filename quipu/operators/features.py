@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipu.operators.ranking import ceil_share, smallest_per_group
+from quipu.operators.ranking import ceil_share, running_totals, smallest_per_group
 from quipu.session import require_small
 from quipu.sources.schemas import LABEL
 
@@ -59,6 +59,19 @@ def stratified_split(df: DataFrame, id_col: str = "loan_id", label_col: str = LA
                   .drop("_h", "_hb", "_test")
 
 
+def even_folds(df: DataFrame, folds: int, id_col: str = "loan_id", label_col: str = LABEL, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``fold`` (0 to ``folds`` - 1): within each label the fold sizes differ by at most one.
+
+    Rows are dealt in the order of a seeded hash of the id (ties by id), so a row's fold
+    depends only on the ids and the seed.
+    """
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
+    # The hash's first twelve bits, sign flipped, rise with the signed hash.
+    keyed = keyed.withColumn("_hb", F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(-(2 ** 63))), 52))
+    ranked = running_totals(keyed, [label_col], ["_h", id_col], F.lit(1), "_rank", bucket_col="_hb")
+    return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_h", "_hb", "_rank")
+
+
 def category_key(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(NULL_CATEGORY))
 

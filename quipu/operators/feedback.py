@@ -6,7 +6,7 @@ cross-tab pivots the at most (classes x classes) counts, never the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.columns import recode, strip_ws
@@ -98,3 +98,32 @@ def outcome_records(reports: DataFrame) -> DataFrame:
         F.coalesce(F.col("score_difuso"), F.lit(0.0)).alias("score_difuso"),
         F.coalesce(F.col("confianza"), F.lit(0.0)).alias("confianza"),
         F.coalesce(F.col("datos_entrada"), F.lit("{}")).alias("datos_cliente"))
+
+
+#: An error adds 3 quarters to a class's level and a hit takes 1, so that it climbs only below 75% accuracy.
+ALARM_QUARTERS = 40
+
+
+def accuracy_alarms(log: DataFrame) -> DataFrame:
+    """Per predicted class and month: how far errors have piled up, and alarms when they reach ten.
+
+    A class's level runs through all its rows in order of time and never falls below 0.  It
+    equals the running total less the lowest total so far, so days are summed in parallel
+    and one small table of days carries the level from one to the next.
+    """
+    day = ["prediccion_sistema", "_dia"]
+    rows = log.select("prediccion_sistema", "fecha_feedback", "correcto", F.to_date("fecha_feedback").alias("_dia"),
+                      F.when(F.col("correcto"), -1).otherwise(3).alias("_step"))
+    order = Window.partitionBy(*day).orderBy("fecha_feedback", F.desc("correcto")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_sum", F.sum("_step").over(order)).withColumn("_low", F.min("_sum").over(order)).withColumn("_at", F.count("*").over(order))
+    days = rows.groupBy(*day).agg(F.sum("_step").alias("_total"), F.min("_sum").alias("_lowest"))
+    earlier = Window.partitionBy("prediccion_sistema").orderBy("_dia").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    entering = F.col("_before") - F.least(F.lit(0), F.min(F.col("_before") + F.col("_lowest")).over(earlier))
+    days = days.select(*day, entering.alias("_entering"))
+    level = F.greatest(F.col("_entering") + F.col("_sum"), F.col("_sum") - F.col("_low"))
+    rows = rows.join(days, day).withColumn("_level", level)
+    alarm = (F.col("_step") > 0) & F.col("_level").between(ALARM_QUARTERS, ALARM_QUARTERS + 2)
+    return rows.groupBy("prediccion_sistema", F.trunc("_dia", "month").alias("mes")).agg(
+        F.count("*").alias("n"), (F.max("_level") / 4).alias("nivel_max"), (F.max_by("_level", F.struct("_dia", "_at")) / 4).alias("nivel_final"),
+        F.count_if(alarm).alias("alarmas"), F.min(F.when(alarm, F.col("fecha_feedback"))).alias("primera_alarma"))

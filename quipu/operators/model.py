@@ -25,32 +25,40 @@ class BoostConfig:
     MLlib fits each leaf to the mean pseudo-residual (no Newton step, no L2
     term), so large leaves are its guard against overfitting on a weak, noisy
     label.  There is no minimum gain: every tree splits as far as its leaves allow.
-    The leaf size was chosen on held-back training rows; a portfolio of fewer than
-    some 2,000 loans needs a smaller one.
+    Without a leaf size, leaves hold a twentieth of the rows, 800 at most, which did
+    well on held-back training rows; ``tune_risk_model`` chooses one by cross-validation.
     """
     max_iter: int = 200
     max_depth: int = 7
     step_size: float = 0.05
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
-    min_instances_per_node: int = 800
+    min_instances_per_node: int | None = None
     max_bins: int = 32
     seed: int = 42
     checkpoint_interval: int = 10
 
 
+LARGEST_LEAF = 800
+ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_TASK = 1_000_000
+
+
 def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig()) -> GBTClassificationModel:
     """Fit on rows with ``loan_id``, ``features`` (array<double>) and ``label`` (double).
 
-    Each boosting level is one pass over the data, spread over all cores.  Rows are
-    placed and ordered by their id, so row sampling, and with it the model, depends
-    neither on how files are laid out nor on the order of the rows.
+    Each boosting level is one pass over the data, spread over all cores if there are rows
+    enough for them.  Rows are placed and ordered by their id, so row sampling, and with it
+    the model, depends neither on how files are laid out nor on the order of the rows.
     """
-    train = train.repartition(train.sparkSession.sparkContext.defaultParallelism, "loan_id").sortWithinPartitions("loan_id")
+    n = train.count()
+    tasks = max(min(train.sparkSession.sparkContext.defaultParallelism, 1 + n // ROWS_PER_TASK), n // MOST_ROWS_PER_TASK)
+    train = train.repartition(tasks, "loan_id").sortWithinPartitions("loan_id")
+    leaf = cfg.min_instances_per_node or max(1, min(LARGEST_LEAF, n // 20))
     gbt = GBTClassifier(
         featuresCol="_fv", labelCol="label", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
         stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
-        featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
+        featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=leaf,
         maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=False,
         checkpointInterval=cfg.checkpoint_interval)
     return gbt.fit(train.select(array_to_vector("features").alias("_fv"), "label"))

@@ -8,7 +8,9 @@ broadcast nested-loop join on text containment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.columns import half_even, half_up, strip_ws
@@ -123,23 +125,88 @@ def region_case_stats(cases: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("risk_class").alias("impacto"))
 
 
-def monthly_region_cases(cases: DataFrame, offices: DataFrame) -> DataFrame:
-    """(region, anio, mes, casos, covid_intensity) per office region and month with cases.
+def office_region_cases(cases: DataFrame, offices: DataFrame, **period: Column) -> DataFrame:
+    """(region, *period, casos): dated cases per office region and period.
 
-    A case counts for every region whose name its location contains.  The intensity is
-    the share of the largest such count.
+    A case counts for every region whose name its location contains.
     """
     per_location = (cases.where(F.col("DEPARTAMENTO").isNotNull() & F.col("fecha").isNotNull())
-                    .groupBy(F.upper("DEPARTAMENTO").alias("_loc"), F.year("fecha").alias("anio"), F.month("fecha").alias("mes"))
+                    .groupBy(F.upper("DEPARTAMENTO").alias("_loc"), *(c.alias(name) for name, c in period.items()))
                     .agg(F.count(F.lit(1)).alias("_n")))
     default = offices.sparkSession.range(1).select(F.lit(DEFAULT_REGION).alias("region"))
     names = offices.select("region").where(F.col("region").isNotNull()).union(default).distinct()
-    per = (per_location.join(maybe_broadcast(names), F.col("_loc").contains(F.upper(strip_ws("region"))))
-           .groupBy("region", "anio", "mes").agg(F.sum("_n").alias("casos")))
+    return (per_location.join(maybe_broadcast(names), F.col("_loc").contains(F.upper(strip_ws("region"))))
+            .groupBy("region", *period).agg(F.sum("_n").alias("casos")))
+
+
+def monthly_region_cases(cases: DataFrame, offices: DataFrame) -> DataFrame:
+    """(region, anio, mes, casos, covid_intensity) per office region and month with cases.
+
+    The intensity is the share of the largest such count.
+    """
+    per = office_region_cases(cases, offices, anio=F.year("fecha"), mes=F.month("fecha"))
     top = per.agg(F.max("casos").alias("_top"))
     return per.crossJoin(F.broadcast(top)).withColumn("covid_intensity", F.col("casos") / F.col("_top")).drop("_top")
 
 
+def _as_of(moments: DataFrame, events: DataFrame, by: list[str], at: str, value: str, pick: Callable[[Column], Column]) -> DataFrame:
+    """``moments`` (by, at) with ``pick`` of the values of all ``events`` (by, at, value) before each.
+
+    Moments and events are sorted into one line of time per group, so no row meets more
+    than its neighbours.  Both sides hold one row per group and moment at most.
+    """
+    line = (moments.select(*by, at, F.lit(None).alias(value), F.lit(0).alias("_kind"))
+            .union(events.select(*by, at, value, F.lit(1))))
+    # A moment stands before the events of the same time, so it doesn't see them.
+    before = Window.partitionBy(*by).orderBy(at, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return line.withColumn(value, pick(F.col(value)).over(before)).where("_kind = 0").drop("_kind")
+
+
+def with_known_factors(loans: DataFrame, cases: DataFrame, temps: DataFrame, offices: DataFrame) -> DataFrame:
+    """Add casos, covid_intensity and temperatura_anomalia as they were known before each loan's date.
+
+    ``loans`` has region and fecha (date).  Cases count from the day after; a reading counts
+    from the month after, the latest month and then the largest ``reading_id`` first.
+    Undated loans get 0.
+    """
+    days = loans.select("region", "fecha").where("fecha is not null").distinct()
+    per_day = office_region_cases(cases, offices, fecha=F.col("fecha"))
+    casos = _as_of(days, per_day, ["region"], "fecha", "casos", F.sum)
+    month = F.trunc("fecha", "month")
+    months = days.select(month.alias("_mes")).distinct()
+    readings = (temps.where(F.col("mes").isNotNull() & F.col("TempDiff").isNotNull()).groupBy(F.trunc("mes", "month").alias("_mes"))
+                .agg(F.max_by("TempDiff", "reading_id").alias("temperatura_anomalia")))
+    anomaly = _as_of(months, readings, [], "_mes", "temperatura_anomalia", lambda c: F.last(c, ignorenulls=True))
+    out = loans.join(casos, ["region", "fecha"], "left").withColumn("_mes", month).join(anomaly, "_mes", "left").drop("_mes")
+    return (out.fillna(0, ["casos"]).fillna(0.0, ["temperatura_anomalia"])
+            .withColumn("covid_intensity", F.least(F.col("casos") / F.lit(CASES_FOR_FULL_INTENSITY), F.lit(1.0))))
+
+
+def plain_name(c: str) -> Column:
+    """A region name to compare: upper case, without the separate word REGION, single inner spaces."""
+    without = F.regexp_replace(F.upper(c), r"(?<!\S)REGION(?!\S)", "")
+    return F.trim(F.regexp_replace(without, r"\s+", " "))
+
+
+def match_names(texts: DataFrame, regions: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Add region, distancia and estado to distinct region names as typed (``texto``).
+
+    A name matches a region within ``most_edits`` single-character edits, if that is less
+    than a third of the region's name; the nearest counts, and a tie stays open.
+    """
+    names = require_small(regions.select(F.col("region").alias("_region"), plain_name("region").alias("_name")), "regions", MAX_REGIONS)
+    typed = texts.withColumn("_typed", plain_name("texto"))
+    d = F.levenshtein("_typed", "_name", most_edits)
+    near = (typed.join(names, (d >= 0) & (3 * d < F.length("_name"))).groupBy("texto")
+            .agg(F.min(F.struct(d.alias("d"), F.col("_region").alias("region"))).alias("_best"), F.collect_list(d).alias("_all")))
+    ties = F.size(F.filter("_all", lambda x: x == F.col("_best.d")))
+    estado = (F.when(F.col("_best").isNull(), "desconocido").when(F.col("_best.d") == 0, "directo")
+              .when(ties == 1, "corregido").otherwise("ambiguo"))
+    out = texts.join(near, "texto", "left").withColumn("estado", estado)
+    return (out.withColumn("region", F.when(F.col("estado").isin("directo", "corregido"), F.col("_best.region")))
+            .withColumn("distancia", F.col("_best.d")).drop("_best", "_all"))
+
+
 def anomaly_by_month(temps: DataFrame) -> DataFrame:
     """(anio, mes, temperatura_anomalia): standardised anomaly per month, however the month is written."""
     months = temps.where(F.col("mes").isNotNull()).withColumn("AnioMes", F.date_format("mes", "yyyy-MM"))

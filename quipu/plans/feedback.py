@@ -41,6 +41,11 @@ def feedback_drift_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return FB.accuracy_by_month_and_class(tables.load_feedback_log(spark, data_dir))
 
 
+def accuracy_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early warning per predicted class, before accuracy over the whole log has fallen."""
+    return FB.accuracy_alarms(tables.load_feedback_log(spark, data_dir))
+
+
 def append_feedback(log_path: str, records: DataFrame) -> None:
     """Append records to the feedback-log table (union-all; nothing deduplicated)."""
     cols = [f.name for f in S.FEEDBACK_SCHEMA.fields]

@@ -29,7 +29,9 @@ BOM = "\ufeff"  # byte-order mark, removed from the start of a file's first line
 
 def repair_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line bytes) -> (file_name, line_no, text) clean UTF-8."""
-    raw = F.col("line")
+    # The mark goes before decoding, as Latin-1 would make three letters of it.
+    marked = (F.col("line_no") == 1) & (F.substring("line", 1, 3) == F.unhex(F.lit("EFBBBF")))
+    raw = F.when(marked, F.expr("substring(line, 4)")).otherwise(F.col("line"))
     as_utf8 = raw.cast("string")
     text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(raw, "ISO-8859-1"))
     without_mark = lambda t: F.when(F.col("line_no") == 1, F.regexp_replace(t, "^" + BOM, "")).otherwise(t)

@@ -181,6 +181,19 @@ def attach_local_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("loan_id", "region", "anio", "mes", "casos", "covid_intensity", "temperatura_anomalia")
 
 
+def attach_known_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared loans with the factors as they were known on the grant date, written as a table.
+
+    A model trained on them doesn't look into the future, as it does with averages over all years.
+    """
+    path = new_run_dir(spark, "attach_known_factors")
+    offices = tables.load_offices(spark, data_dir)
+    loans = R.office_region(L.clean_loans(_written_once(spark, data_dir, path)), offices).withColumn("fecha", F.to_date("fecha"))
+    known = R.with_known_factors(loans, tables.load_case_reports(spark, data_dir), tables.load_temperature(spark, data_dir), offices)
+    prepared = write_and_reload(known, f"{path}/prepared")
+    return prepared.select("loan_id", "region", "fecha", "casos", "covid_intensity", "temperatura_anomalia")
+
+
 def write_prepared(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Run the preparation, writing the deduplicated and the prepared tables."""
     prepared = write_and_reload(prepared_loans(spark, data_dir, path), f"{path}/prepared")

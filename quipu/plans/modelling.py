@@ -8,13 +8,16 @@ exactly the split, encoding and scaling the model was trained with.
 
 Every trained bundle is noted in a table in the shared work folder, so scoring
 jobs use the newest one for their data folder, also in a later Spark application.
-They fail when there is none; only ``train_risk_model`` fits a model.
+They fail when there is none.  A model that ``refresh_risk_model`` found better is noted
+in a second table: scoring uses the newest of both, while the hold-out figures here
+always describe the newest model of ``train_risk_model``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -31,6 +34,7 @@ from quipu.sources.schemas import LABEL
 TRAINING_ROW_COLUMNS = ["loan_id", LABEL, "label", "split", "EstadoCivil", "EstadoCivil_encoded",
                         *FT.SCALED_FEATURES, *FT.CODED_FEATURES, "features"]
 REGISTRY_SCHEMA = "data_dir string, config string, path string, trained_at timestamp_ntz"
+LEAF_SCHEMA = "data_dir string, leaf int, chosen_at timestamp_ntz"
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 PREDICTION_COLUMNS = ["loan_id", LABEL, "label", "split", "prediccion", "p_alto", "p_bajo"]
 
@@ -59,6 +63,7 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     run = out_dir or new_run_dir(spark, "train_risk_model")
     trained_at = _dt.datetime.now()
     rows, scaler, encoder = feature_rows(spark, data_dir, run)
+    asked, cfg = cfg, with_chosen_leaf(spark, data_dir, cfg)
     model = M.fit_classifier(rows.where(F.col("split") == "train").select("loan_id", "features", "label"), cfg)
     test_pred = write_and_reload(
         M.predict(model, rows.where(F.col("split") == "test")).select(*PREDICTION_COLUMNS),
@@ -68,8 +73,7 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     metrics_long = spark.createDataFrame([(m, row[m]) for m in METRIC_NAMES], "metric string, value double")
     M.save_bundle(run, model, scaler, encoder, M.importances(spark, model), metrics_long, cfg,
                   trained_at.replace(microsecond=0))
-    (spark.createDataFrame([(data_dir.rstrip("/"), str(cfg), run, trained_at)], REGISTRY_SCHEMA)
-     .write.mode("append").parquet(_registry(spark)))
+    register(spark, _registry(spark), data_dir, asked, run, trained_at)
     return run
 
 
@@ -77,15 +81,53 @@ def _registry(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/quipu/trained-models"
 
 
+def _refreshed(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/quipu/refreshed-models"
+
+
+def register(spark: SparkSession, registry: str, data_dir: str, cfg: M.BoostConfig, path: str, trained_at: _dt.datetime) -> None:
+    """Note a saved bundle, so that later jobs find it."""
+    (spark.createDataFrame([(data_dir.rstrip("/"), str(cfg), path, trained_at)], REGISTRY_SCHEMA)
+     .write.mode("append").parquet(registry))
+
+
+def _leaf_choices(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/quipu/leaf-sizes"
+
+
+def save_leaf_choice(spark: SparkSession, data_dir: str, leaf: int) -> None:
+    (spark.createDataFrame([(data_dir.rstrip("/"), leaf, _dt.datetime.now())], LEAF_SCHEMA)
+     .write.mode("append").parquet(_leaf_choices(spark)))
+
+
+def with_chosen_leaf(spark: SparkSession, data_dir: str, cfg: M.BoostConfig) -> M.BoostConfig:
+    """The settings with the leaf size last chosen for these data, unless they name one."""
+    if cfg.min_instances_per_node is not None:
+        return cfg
+    try:
+        known = spark.read.schema(LEAF_SCHEMA).parquet(_leaf_choices(spark))
+    except AnalysisException:  # nothing was tuned yet
+        return cfg
+    row = known.where(F.col("data_dir") == data_dir.rstrip("/")).orderBy(F.desc("chosen_at")).select("leaf").first()
+    return replace(cfg, min_instances_per_node=row.leaf) if row else cfg
+
+
+def _newest(spark: SparkSession, registries: list[str], data_dir: str, cfg: M.BoostConfig) -> str | None:
+    found = []
+    for registry in registries:
+        try:
+            known = spark.read.schema(REGISTRY_SCHEMA).parquet(registry)
+        except AnalysisException:  # nothing was noted there yet
+            continue
+        row = (known.where((F.col("data_dir") == data_dir.rstrip("/")) & (F.col("config") == str(cfg)))
+               .orderBy(F.desc("trained_at"), "path").select("trained_at", "path").first())
+        found += [tuple(row)] if row else []
+    return max(found)[1] if found else None
+
+
 def saved_bundle(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str | None:
     """Folder of the newest bundle trained from ``data_dir`` with these settings, by any application."""
-    try:
-        known = spark.read.schema(REGISTRY_SCHEMA).parquet(_registry(spark))
-    except AnalysisException:  # nothing was trained yet
-        return None
-    row = (known.where((F.col("data_dir") == data_dir.rstrip("/")) & (F.col("config") == str(cfg)))
-           .orderBy(F.desc("trained_at"), "path").select("path").first())
-    return row.path if row else None
+    return _newest(spark, [_registry(spark)], data_dir, cfg)
 
 
 def bundle_path(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str:
@@ -96,13 +138,18 @@ def bundle_path(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.Boost
     return path
 
 
+def path_in_use(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig()) -> str:
+    """Folder of the model that scoring uses: the newest one trained or refreshed."""
+    return _newest(spark, [_registry(spark), _refreshed(spark)], data_dir, cfg) or bundle_path(spark, data_dir, cfg)
+
+
 _lock = threading.Lock()
 _loaded: dict[tuple, M.ModelBundle] = {}
 
 
-def load(spark: SparkSession, data_dir: str) -> M.ModelBundle:
-    """The bundle for ``data_dir``, loaded once per session (a 200-tree load takes seconds)."""
-    path = bundle_path(spark, data_dir)
+def load(spark: SparkSession, data_dir: str, path: str | None = None) -> M.ModelBundle:
+    """The bundle in use, or that in ``path``, loaded once per session (a 200-tree load takes seconds)."""
+    path = path or path_in_use(spark, data_dir)
     key = (id(spark), spark.sparkContext.applicationId, path)
     with _lock:
         if key not in _loaded:
@@ -147,7 +194,7 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = load(spark, data_dir)
+    b = load(spark, data_dir, bundle_path(spark, data_dir))
     return M.predict(b.model, training_rows(spark, data_dir))
 
 
@@ -196,7 +243,7 @@ def top_features(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the bundle to a new folder, reload it in a new session, compare predictions."""
-    src = load(spark, data_dir)
+    src = load(spark, data_dir, bundle_path(spark, data_dir))
     dst = new_run_dir(spark, "model_roundtrip")
     imp = spark.read.parquet(f"{src.path}/importances")
     metrics = spark.read.parquet(f"{src.path}/metrics")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quipu.functions.columns import half_up
 from quipu.operators import regions as R
-from quipu.session import new_run_dir
+from quipu.session import new_run_dir, write_and_reload
 from quipu.sources import tables
 from quipu.sources.sinks import write_csv
 
@@ -128,3 +128,20 @@ def region_factor_export(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or new_run_dir(spark, "region_factor_export")
     table = region_factor_table(spark, data_dir)
     return write_csv(table.coalesce(1), path, table.schema)
+
+
+def match_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region name as typed in case reports and applications, with the region it stands for.
+
+    Ambiguous and unknown names are also written to a table of their own, for review.
+    """
+    typed = lambda name, c, cases, apps: (tables.read_table(spark, data_dir, name).groupBy(F.col(c).alias("texto"))
+                                          .agg(cases.alias("n_casos"), apps.alias("n_solicitudes")))
+    n, none = F.count(F.lit(1)), F.sum(F.lit(0))
+    texts = (typed("case_reports", "DEPARTAMENTO", n, none).union(typed("applications", "departamento", none, n)).where("texto is not null")
+             .groupBy("texto").agg(F.sum("n_casos").alias("n_casos"), F.sum("n_solicitudes").alias("n_solicitudes")))
+    path = new_run_dir(spark, "match_region_names")
+    texts = write_and_reload(texts, f"{path}/texts")
+    matched = write_and_reload(R.match_names(texts, tables.load_regions(spark, data_dir)), f"{path}/matched")
+    matched.where(F.col("region").isNull()).write.parquet(f"{path}/review")
+    return matched.select("texto", "n_casos", "n_solicitudes", "region", "distancia", "estado")

@@ -13,7 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quipu.functions.columns import nan_to_null
 from quipu.operators import applications as A
+from quipu.operators import attribution
 from quipu.operators import decisions as D
 from quipu.operators import features as FT
 from quipu.operators import fuzzy as FZ
@@ -198,3 +200,25 @@ def render_decision_reports(spark: SparkSession, data_dir: str, as_of: _dt.datet
     decisions = hybrid_decisions(spark, data_dir)
     reports = D.render_report(decisions, F.lit(as_of).cast("timestamp_ntz")).select("application_id", "report")
     return write_and_reload(reports, out_dir or new_run_dir(spark, "render_decision_reports"))
+
+
+def explain_decisions(apps: DataFrame, bundle: M.ModelBundle) -> DataFrame:
+    """One row per application and feature: its value as given and its share in the model's sum.
+
+    A positive share speaks for repayment.  ``base`` plus an application's shares is ``margen``.
+    """
+    scored = FZ.with_fuzzy_score(A.prepare_applications(apps), FT.FUZZY_FEATURE)
+    shown = [F.lit(None).cast("double") if c in FT.CATEGORICAL_FEATURES else nan_to_null(F.col(c).cast("double"))
+             for c in (name.removesuffix("_encoded") for name in FT.FEATURE_ORDER)]
+    feats = FT.transform_features(scored.withColumn("valores", F.array(*shown)), bundle.params, bundle.encoder)
+    explained = attribution.with_contributions(feats.select("application_id", "valores", "features"),
+                                               attribution.load_trees(apps.sparkSession, f"{bundle.path}/model"))
+    names = F.array(*[F.lit(name.removesuffix("_encoded")) for name in FT.FEATURE_ORDER])
+    each = F.explode(F.arrays_zip(names.alias("feature"), "valores", "aportes")).alias("f")
+    return explained.select("application_id", each, "base", "margen").select(
+        "application_id", "f.feature", F.col("f.valores").alias("valor"), F.col("f.aportes").alias("aporte"), "base", "margen")
+
+
+def explain_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of an applicant's own figures moved the model's decision, and how far."""
+    return explain_decisions(tables.load_application_batch(spark, data_dir), modelling.load(spark, data_dir))

@@ -8,6 +8,8 @@ pushes filters into the Parquet scan.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -137,16 +139,26 @@ def application_schema_ddl() -> str:
     return ", ".join(f"{k} {v}" for k, v in fields.items())
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The text files of a folder, those with the same first line together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # A file's first block is read by one task from its first line on.
+    headers = lines.where("start = 0").groupBy("file").agg(F.first("value").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group.files] for group in groups]
+
+
 def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A comma-separated application file with a header, unvalidated.
+    """Comma-separated application files with a header, unvalidated.
 
-    Columns are bound by header name, in any order; all files of a folder share one
-    order, and a file that departs from it is an error.  Empty fields, and values that
+    Columns are bound by header name, in any order, which may differ from file to file.  Empty fields, and values that
     do not parse as their type, become NULL; a quoted empty field is empty text.  Absent
     columns are NULL, and extra columns are kept as text.  Quoted line breaks keep Spark
     from splitting a file, so large batches should come as several files.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, "nullValue": "\u0000"}, enforceSchema="false").csv(path)
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": "\u0000"}, enforceSchema="false")
+    parts = [reader.csv(files) for files in files_by_header(spark, path)] or [reader.csv(path)]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     fields = [item.split(" ") for item in application_schema_ddl().split(", ")]
     typed = [(F.col(name).try_cast(kind) if name in raw.columns else F.lit(None).cast(kind)).alias(name)
              for name, kind in fields]

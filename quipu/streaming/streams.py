@@ -9,6 +9,8 @@
   quarantine, two folders of one file sink.
 * feedback metrics: running (prediction, outcome) counts; after each batch
   the counts, accuracy and retraining flag are published as a table.
+* accuracy windows: accuracy of the decisions of each sliding four-week window,
+  corrected after every batch however late an outcome comes.
 * case counts: running counts per raw location; after each batch they are
   matched to the region dimension and published.
 
@@ -177,6 +179,28 @@ def latest_feedback_metrics(spark: SparkSession, paths: StreamPaths) -> DataFram
     return BatchTable(f"{paths.sink}/metrics").latest(spark)
 
 
+def accuracy_window_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, files_per_batch: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Accuracy per sliding window of four weeks from each Monday, by the time of the decision.
+
+    The state is two counts per window, so no watermark has to shut late outcomes out.
+    """
+    table = BatchTable(paths.sink)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.withColumn("accuracy", F.lit(100.0) * F.col("correctas") / F.col("total")), batch_id)
+
+    monday = F.date_trunc("week", "fecha_evaluacion").cast("date")
+    starts = F.explode(F.array(*[F.date_sub(monday, 7 * k) for k in range(4)]))
+    counts = (_source(spark, paths.source, schema, files_per_batch).select(starts.alias("inicio"), "correcto")
+              .groupBy("inicio").agg(F.count("*").alias("total"), F.count_if("correcto").alias("correctas")))
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", paths.checkpoint), available_now)
+
+
+def latest_accuracy_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    return BatchTable(paths.sink).latest(spark)
+
+
 def case_count_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, regions: DataFrame,
                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running case counts per raw location, matched to regions after every batch."""
