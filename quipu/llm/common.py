@@ -27,6 +27,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_and_reload(df, new_run_dir(df.sparkSession, f"llm-{name}"))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have, made from ``name``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def remainder(key: str, divisor: int) -> Column:
     """crc32 of the key as text, modulo ``divisor``: a fold that never changes."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

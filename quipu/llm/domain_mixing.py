@@ -8,18 +8,24 @@ DataFrame expressions; each step sends one number per domain to the driver.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm.common import saved, table
+from quipu.llm.common import saved, table, unused
+
+log = logging.getLogger(__name__)
 
 #: Labelled documents the classifier learns from, at most.
 MAX_TRAINING_ROWS = 20_000
 #: Words the classifier looks at, at most: those that tell most about the domain.
 VOCABULARY = 4_000
-#: Steps of the rate solver, at most, and the relative error at which it stops.
-STEPS, TOLERANCE = 60, 0.002
+#: Relative error at which the rate solver stops.
+TOLERANCE = 0.002
+#: It also stops once this many steps have lowered the error by less than this share: then the targets can't be met.
+PATIENCE, PROGRESS = 20, 0.05
 
 #: Wanted shares of tokens by language.
 TARGETS = {"en": 0.56, "de": 0.16, "fr": 0.16, "es": 0.12}
@@ -81,7 +87,7 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, n_domains: int) -> Da
               .join(F.broadcast(weights), "word").groupBy("doc_id", "text_key", "tokens")
               .agg(F.count_if(F.col("word") == "").alias("copies"), *(F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(n_domains))))
     scores = [F.col(f"s{k}") / F.col("copies") for k in range(n_domains)]
-    top = F.greatest(*scores)
+    top = F.array_max(F.array(*scores))
     parts = [F.exp(s - top) for s in scores]
     whole = sum(parts, F.lit(0.0))
     return summed.select("doc_id", "text_key", "tokens", F.array(*(p / whole for p in parts)).alias("posterior"), "copies")
@@ -112,40 +118,57 @@ def fit_rates(rows: DataFrame, targets: list[float]) -> tuple[Column, list[float
         return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - sum((p[k] * s[k] for k in range(n)), F.lit(0.0))))
 
     target = np.array(targets)
+    errors: list[float] = []
     while True:
         got = np.array([x or 0.0 for x in rows.select(rate().alias("rate"), mass.alias("mass"), *(p[k].alias(f"p{k}") for k in range(n)))
                         .agg(*(F.sum(F.col("rate") * F.col("mass") * F.col(f"p{k}")) for k in range(n))).head()], float)
-        if len(steps) >= STEPS or np.abs(got - target).max() <= TOLERANCE * max(target.sum(), 1e-9):
+        errors.append(float(np.abs(got - target).max()))
+        stuck = len(errors) > PATIENCE and errors[-1] > (1 - PROGRESS) * errors[-1 - PATIENCE]
+        if stuck or errors[-1] <= TOLERANCE * max(target.sum(), 1e-9):
             return rate(), got.tolist()
         steps.append((step * (got - target) / scale ** 2).tolist())
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None) -> DataFrame:
-    """(doc_id, text_key, tokens, posterior, rate, repeats) per different row of ``docs``.
+    """(doc_id, text_key, tokens, posterior, copies, rate, repeats) per different row of ``docs``.
 
     ``rate`` is how often the document should appear on average and ``repeats`` that
     number rounded up or down by a hash of the row, so that repeats meet the rates on
     average and never change between runs.  ``total`` is the number of tokens wanted; by
-    default, the least at which no domain is thinned out.  Without any text there are
-    no tokens to balance and all rates are 1.
+    default, the least at which no domain is thinned out but those with a target of 0.
+    Without any text there are no tokens to balance and all rates are 1.  Targets that
+    can't be met together are approached as far as possible; ``reached_shares`` shows how far.
     """
     domains = list(targets)
     weights = saved(word_weights(docs, labelled, domains), "word-weights")
     rows = saved(domain_posteriors(docs, weights, len(domains)), "posteriors")
     mass = F.col("tokens") * F.col("copies")
     natural = [x or 0.0 for x in rows.agg(*(F.sum(mass * F.col("posterior")[k]) for k in range(len(domains)))).head()]
-    total = total or ROOM * max(natural[k] / targets[d] for k, d in enumerate(domains))
-    rate, _ = fit_rates(rows, [total * targets[d] for d in domains])
+    total = total or ROOM * max((natural[k] / targets[d] for k, d in enumerate(domains) if targets[d] > 0), default=0.0)
+    rate, reached = fit_rates(rows, [total * targets[d] for d in domains])
+    missed = {d: round(got / total, 4) for d, got in zip(domains, reached) if total and abs(got / total - targets[d]) > 5 * TOLERANCE}
+    if missed:
+        log.warning("these shares of tokens miss their targets: %s", missed)
     chance = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1_000_000)) / 1_000_000
     return (rows.withColumn("rate", F.round(rate, 6)).withColumn("repeats", F.floor(F.col("rate") + chance).cast("int"))
-            .select("doc_id", "text_key", "tokens", "posterior", "rate", "repeats"))
+            .select("doc_id", "text_key", "tokens", "posterior", "copies", "rate", "repeats"))
+
+
+def reached_shares(plan: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """(domain, target, reached): the share of tokens that each domain gets under the rates of a mix."""
+    mass = F.col("tokens") * F.col("copies") * F.col("rate")
+    domain = F.array(*[F.struct(F.lit(d).alias("domain"), F.lit(float(t)).alias("target"), F.sum(mass * F.col("posterior")[k]).alias("tokens"))
+                       for k, (d, t) in enumerate(targets.items())])
+    totals = plan.agg(F.sum(mass).alias("whole"), domain.alias("domains"))
+    return totals.select("whole", F.inline("domains")).select("domain", "target", F.try_divide("tokens", "whole").alias("reached"))
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix wants it."""
-    plan = saved(mix(docs, labelled, targets).select(F.col("doc_id").alias("mixed_id"), F.col("text_key").alias("mixed_key"), "repeats"), "mix")
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (text_key() == F.col("mixed_key")))
-            .withColumn("repeats", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select(*docs.columns))
+    mixed_id, mixed_key, repeats = (unused(docs, name) for name in ("mixed_id", "mixed_key", "repeats"))
+    plan = saved(mix(docs, labelled, targets).select(F.col("doc_id").alias(mixed_id), F.col("text_key").alias(mixed_key), F.col("repeats").alias(repeats)), "mix")
+    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col(mixed_id)) & (text_key() == F.col(mixed_key)))
+            .withColumn(repeats, F.explode(F.array_repeat(F.lit(0), F.col(repeats)))).select(*docs.columns))
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,8 +32,8 @@ PIECES_PER_SLOT = 50_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens) per row of ``docs``; null and empty texts have no tokens.
+def encoder(docs: DataFrame, vocabulary: str | None) -> Callable[[], tiktoken.Encoding]:
+    """Makes the tokenizer inside a task.
 
     ``vocabulary`` is a file of byte-level merge ranks, by default
     byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
@@ -41,30 +42,67 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     with open(path, "rb") as lines:
         ranks = docs.sparkSession.sparkContext.broadcast(lines.read())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
+    def make() -> tiktoken.Encoding:
         merges = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+
+    return make
+
+
+def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens) per row of ``docs``; null and empty texts have no tokens."""
+    make = encoder(docs, vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = make()
         for batch in batches:
-            n = [count_tokens(encoding, t.as_py() or "") for t in batch.column("text")]
+            n = [sum(map(len, token_runs(encoding, t.as_py() or ""))) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_tokens long")
 
 
-def count_tokens(encoding, text: str, step: int = 100_000) -> int:
-    """Tokens of a text; very long ones are taken a stretch at a time, cut before a space."""
-    total, at = 0, 0
+def token_pieces(docs: DataFrame, context: int = CONTEXT, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, row_id, piece, first_token, n_tokens, tokens): every row's tokens in pieces of at most ``context``.
+
+    ``row_id`` tells rows apart that repeat a document.  It is made anew in every run, so save the result before reading it twice.
+    """
+    make = encoder(docs, vocabulary)
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    names = ["doc_id", "row_id", "piece", "first_token", "n_tokens", "tokens"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = make()
+        for batch in batches:
+            out, size = [], 0
+            for doc_id, row_id, text in zip(*(batch.column(c) for c in ("doc_id", "row_id", "text"))):
+                runs = [np.array(r, np.int32) for r in token_runs(encoding, text.as_py() or "")]
+                tokens = np.concatenate(runs) if runs else np.zeros(0, np.int32)
+                for k, at in enumerate(range(0, len(tokens), context)):
+                    own = tokens[at:at + context]
+                    out.append((doc_id.as_py(), row_id.as_py(), k, at, len(own), own))
+                size += len(tokens)
+                if size > 1 << 22:
+                    yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], names)
+                    out, size = [], 0
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], names)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, row_id long, piece long, first_token long, n_tokens long, tokens array<int>")
+
+
+def token_runs(encoding: tiktoken.Encoding, text: str, step: int = 100_000) -> Iterator[list[int]]:
+    """The tokens of a text; very long ones are taken a stretch at a time, cut before a space."""
+    at = 0
     while len(text) - at > step:
         cut = text.rfind(" ", at + 1, at + step)
         while cut > at and (text[cut - 1].isspace() or not text[cut + 1].isalnum()):
             cut = text.rfind(" ", at + 1, cut)
         if cut <= at:
             break
-        total += len(encoding.encode_ordinary(text[at:cut]))
+        yield encoding.encode_ordinary(text[at:cut])
         at = cut
-    return total + len(encoding.encode_ordinary(text[at:]))
+    yield encoding.encode_ordinary(text[at:])
 
 
 def best_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -107,6 +145,13 @@ def pack(counts: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batc
     pieces = (counts.where("n_tokens > 0")
               .select("doc_id", "n_tokens", F.posexplode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(context))).alias("piece", "first_token"))
               .withColumn("n_tokens", F.least(F.lit(context), F.col("n_tokens") - F.col("first_token"))))
+    return in_batches(pieces.select("doc_id", F.col("piece").cast("long"), F.col("first_token").cast("long"), F.col("n_tokens").cast("long")),
+                      context, buckets, batch_tokens)
+
+
+def in_batches(pieces: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Add bucket_length, batch_id and slot to pieces (doc_id, piece, n_tokens), as ``pack`` describes; other columns stay."""
+    columns = pieces.columns
     pieces = saved(pieces, "pieces")
     # At most ``context`` rows.
     histogram = {r.n_tokens: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
@@ -124,7 +169,7 @@ def pack(counts: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batc
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
     at = F.col("before") + F.col("own") - 1
     return (dealt.withColumn("own", own).join(offsets, ["bucket_length", "part"])
-            .select("doc_id", F.col("piece").cast("long"), F.col("first_token").cast("long"), F.col("n_tokens").cast("long"), "bucket_length",
+            .select(*columns, "bucket_length",
                     F.concat_ws("-", "bucket_length", F.floor(at / per_batch).cast("string")).alias("batch_id"), (at % per_batch).cast("long").alias("slot")))
 
 

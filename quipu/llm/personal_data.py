@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm.common import saved, table
+from quipu.llm.common import saved, table, unused
 
 KINDS = ("email", "ip", "card", "phone")
 #: What stands in the text in place of a span.
@@ -101,9 +102,14 @@ def entity_contexts(docs: DataFrame) -> DataFrame:
             seen: Counter = Counter()
             for t in batch.column("text"):
                 text = t.as_py() or ""
-                for span in pattern_spans(text):
-                    before = TERM.findall(text, max(0, span[0] - 200), span[0])[-NEAR_WORDS:]
-                    after = TERM.findall(text, span[2], span[2] + 200)[:NEAR_WORDS]
+                spans = pattern_spans(text)
+                places = [m.span() for m in TERM.finditer(text)] if spans else []
+                starts, ends = [a for a, _ in places], [b for _, b in places]
+                for span in spans:
+                    # The nearest whole words, however far away they are.
+                    last, next_ = bisect_right(ends, span[0]), bisect_left(starts, span[2])
+                    before = [text[a:b] for a, b in places[max(0, last - NEAR_WORDS):last]]
+                    after = [text[a:b] for a, b in places[next_:next_ + NEAR_WORDS]]
                     context = xxhash.xxh64_intdigest(" ".join([*before, "@", *after]).lower()) - (1 << 63)
                     entity = entity_of(text, span)
                     seen.update((term_hash(w), entity, context) for w in {x.lower() for x in before + after})
@@ -196,13 +202,14 @@ def sanitise(docs: DataFrame, report: bool = True) -> DataFrame:
     docs = docs.drop(*added).withColumn("text", F.col("text").cast("string"))
     names = docs.columns
     terms = saved(disclosing_terms(docs), "disclosing-terms")
-    found = saved(term_spans(docs, terms), "term-spans").withColumnsRenamed({"text_key": "_text_key", "term_spans": "_term_spans"})
-    joined = docs.join(found, F.md5("text") == F.col("_text_key"), "left").drop("_text_key")
+    key, more_spans = unused(docs, "text_key"), unused(docs, "term_spans")
+    found = saved(term_spans(docs, terms), "term-spans").withColumnsRenamed({"text_key": key, "term_spans": more_spans})
+    joined = docs.join(found, F.md5("text") == F.col(key), "left").drop(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, digests, all_spans = [], [], [], []
-            for t, more in zip(batch.column("text"), batch.column("_term_spans")):
+            for t, more in zip(batch.column("text"), batch.column(more_spans)):
                 text = t.as_py()
                 base = pattern_spans(text or "")
                 spelled = [f"{KINDS[k]}:{a}:{b}" for a, k, b in base]

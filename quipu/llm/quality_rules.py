@@ -28,8 +28,8 @@ MAX_REPEAT_PERCENT = 50
 FENCE = 4.0
 #: The least spread that is taken for each measure, for groups whose quartiles coincide.
 MEASURES = {"symbol_share": 0.01, "repeat_line_share": 0.15, "repeat_word_share": 0.08, "capital_share": 0.05, "word_length": 1.0}
-#: Groups with fewer texts use the sketch of the next wider group.
-MIN_GROUP = 200
+#: A group of so many texts weighs as much as the next wider group in its own limits.
+HALF_TRUSTED = 20
 SKETCH_SIZE = 400
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
@@ -100,8 +100,10 @@ def adaptive_limits(rows: DataFrame) -> DataFrame:
 
     own = limits(sketches, "own").alias("o")
     lang = limits(sketches.groupBy("lang").agg(*merged), "wide").alias("w")
-    every = limits(sketches.agg(*merged), "every")
-    pick = lambda m: F.when(F.col("own.n") >= MIN_GROUP, F.col(f"own.{m}")).when(F.col("wide.n") >= MIN_GROUP, F.col(f"wide.{m}")).otherwise(F.col(f"every.{m}"))
+    every = limits(sketches.agg(*merged).where("n > 0"), "every")
+    # Each group speaks for itself as far as its size carries, and the wider one fills up the rest.
+    blend = lambda level, m, rest: (F.col(f"{level}.n") * F.col(f"{level}.{m}") + HALF_TRUSTED * rest) / (F.col(f"{level}.n") + HALF_TRUSTED)
+    pick = lambda m: blend("own", m, blend("wide", m, F.col(f"every.{m}")))
     return (own.join(lang, F.col("o.lang").eqNullSafe(F.col("w.lang"))).crossJoin(F.broadcast(every))  # one row
             .select("o.lang", "o.source", *(pick(m).alias(f"{m}_limit") for m in MEASURES)))
 

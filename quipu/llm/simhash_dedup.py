@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm.common import saved, table
+from quipu.llm.common import saved, table, unused
 from quipu.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -141,7 +141,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, parts: int | None =
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.ascontiguousarray(links[:, 0]).view(np.int64)), pa.array(np.ascontiguousarray(links[:, 1]).view(np.int64))], ["a", "b"])
 
-    emitted = prints.select("simhash").repartition(parts, "simhash").mapInArrow(emit, "part int, prints binary, who binary, codes binary")
+    # Dealt by another value than the column they are grouped by, or Spark would leave them in few tasks.
+    emitted = prints.select("simhash").repartition(parts, F.xxhash64("simhash")).mapInArrow(emit, "part int, prints binary, who binary, codes binary")
     return emitted.repartition(parts, "part").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -177,18 +178,19 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     A row is known by its id and fingerprint together, so texts that share an id stay apart.
     """
+    own_print, first_id, first_print = (unused(docs, name) for name in ("own_print", "first_id", "first_print"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "simhash")).alias("first")
     firsts = saved(linked(docs).groupBy("component").agg(first).select(
-        F.col("first.doc_id").alias("first_id"), F.col("first.simhash").alias("first_print")), "firsts")
+        F.col("first.doc_id").alias(first_id), F.col("first.simhash").alias(first_print)), "firsts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [simhash((t.as_py() or "").encode()) for t in batch.column("text")]
-            yield batch.append_column("own_print", pa.array(np.array(made, np.uint64).view(np.int64)))
+            yield batch.append_column(own_print, pa.array(np.array(made, np.uint64).view(np.int64)))
 
-    marked = docs.mapInArrow(run, docs.select("*", F.lit(0).cast("long").alias("own_print")).schema)
-    kept = marked.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("own_print") == F.col("first_print")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "own_print"]).select(*docs.columns)
+    marked = docs.mapInArrow(run, docs.select("*", F.lit(0).cast("long").alias(own_print)).schema)
+    kept = marked.join(firsts, F.col("doc_id").eqNullSafe(F.col(first_id)) & (F.col(own_print) == F.col(first_print)), "left_semi")
+    return kept.dropDuplicates(["doc_id", own_print]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ def odd_docs(spark):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, " \n\t", None, "a", 3), (4, prose(4, 60_000), "en", None, None),
             (5, prose(5, 200), "en", "a", 1), (5, prose(5, 200), "en", "a", 1), (6, prose(5, 200), "en", "b", 1),
             (7, "x" * 100_000, "de", "b", 2), (8, "word " * 500, "fr", "b", 2), (None, prose(9, 80), "es", "c", 2), (10, "é\U0001f600 \u0000 �", "es", "c", 2)]
-    rows = [(*r, 0.5, "kept", 1) for r in rows]
-    return spark.createDataFrame(rows, SCHEMA + ", score double, spans string, component_id int")
+    rows = [(*r, 0.5, "kept", 1, *[0] * 8) for r in rows]
+    clashing = ["own_print", "first_id", "first_print", "mixed_id", "mixed_key", "Repeats", "text_key", "term_spans"]
+    return spark.createDataFrame(rows, SCHEMA + ", score double, spans string, component_id int, " + ", ".join(f"{c} int" for c in clashing))
 
 
 @pytest.fixture(scope="session")

@@ -71,6 +71,14 @@ def test_rules_follow_the_source(spark):
     assert set(kept.values()) == {(False, True)}
 
 
+def test_limits_of_a_group_change_gradually_with_its_size(spark):
+    """No size at which a source's limits suddenly become its own."""
+    rows = [(i, prose(i, 100), "en", "news") for i in range(300)] + [(1000 + i, " ".join(f"{w}$" for w in prose(i, 100).split()), "en", "prices") for i in range(60)]
+    measures = quality_rules.with_shares(quality_rules.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))).cache()
+    limit = [quality_rules.adaptive_limits(measures.where(f"doc_id < {1000 + n}")).where("source = 'prices'").first().symbol_share_limit for n in (5, 20, 40, 60)]
+    assert limit == sorted(limit) and limit[0] < 0.1 < limit[-1]
+
+
 PATTERNS = [re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
             re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")]
 
@@ -100,9 +108,12 @@ def test_a_name_that_gives_an_address_away(spark):
     rows = [(i, f"{prose(i, 30)} Zebulon wrote from zeb@mail.example {prose(50 + i, 30)}") for i in range(5)]
     rows += [(10, "Later Zebulon went home"), (11, "the card 4539148803436467"), (12, None), (13, "nothing here")]
     rows += [(20 + i, f"copied text with Quentin and q@mail.example in it") for i in range(9)]
+    # The nearest word counts however far away it stands.
+    rows += [(30 + i, f"{prose(i + 70, 20)} Melchior {'-' * 900} mel@mail.example") for i in range(4)] + [(40, "Melchior again")]
     found = {r.doc_id: r for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[10].text == "Later <NAME> went home" and found[10].spans == "term:6:13"
     assert found[11].text == "the card <CARD>" and found[11].spans == "card:9:25"
+    assert found[40].text == "<NAME> again"
     assert found[12].text is None and found[13].text == "nothing here" and found[13].spans == ""
     assert found[20].text == "copied text with Quentin and <EMAIL> in it"
     assert "Zebulon" not in found[0].text and "<EMAIL>" in found[0].text and found[0].n_email == 1

@@ -65,6 +65,18 @@ def test_every_token_is_packed_once(spark, monkeypatch):
         assert sum(len(s) < 1024 // length for (own, _), s in batches.items() if own == length) <= 1
 
 
+def test_texts_come_back_from_packed_tokens(spark):
+    texts = [(1, prose(1, 60_000)), (2, None), (3, ""), (4, "a" * 300 + " é\n\n  😀 x"), (5, prose(5, 300)), (5, prose(5, 300)), (5, "other"), (None, "no id")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    encoding = length_buckets.encoder(docs, None)()
+    rows = length_buckets.in_batches(length_buckets.token_pieces(docs, context=512), context=512).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        assert len(r.tokens) == r.n_tokens <= r.bucket_length
+        found.setdefault((r.doc_id, r.row_id), []).extend(r.tokens)
+    assert sorted((str(i), encoding.decode(t)) for (i, _), t in found.items()) == sorted((str(i), t) for i, t in texts if t)
+
+
 def test_token_counts_of_long_texts(spark):
     rows = [(1, prose(1, 60_000)), (2, None), (3, ""), (4, "a" * 300)]
     n = dict(length_buckets.token_counts(spark.createDataFrame(rows, "doc_id long, text string")).collect())
@@ -86,6 +98,23 @@ def test_search_is_exact(spark):
     assert got == sorted(want)
 
 
+def test_mix_without_a_domain_and_with_only_one(spark):
+    docs = spark.createDataFrame([(i, prose(i, 80, lang), lang) for i, lang in enumerate(["en"] * 30 + ["de"] * 30)], "doc_id long, text string, lang string")
+    labelled = docs.selectExpr("doc_id", "lang as domain")
+    shares = {r.domain: r.reached for r in domain_mixing.reached_shares(domain_mixing.mix(docs, labelled, {"en": 1.0, "de": 0.0}), {"en": 1.0, "de": 0.0}).collect()}
+    assert shares["en"] > 0.99 and shares["de"] < 0.01
+    assert all(r.rate >= 0.99 for r in domain_mixing.mix(docs, labelled, {"en": 1.0}).collect())
+
+
+def test_mix_comes_as_near_as_it_can(spark, caplog):
+    """All documents are half one language, half the other, so no rates can favour one; the miss is reported."""
+    docs = spark.createDataFrame([(i, prose(i, 80, "en") + " " + prose(i, 80, "de")) for i in range(40)], "doc_id long, text string")
+    labelled = docs.selectExpr("doc_id", "if(doc_id % 2 = 0, 'en', 'de') as domain").where("false")
+    plan = domain_mixing.mix(docs, labelled, {"en": 0.9, "de": 0.1})
+    shares = {r.domain: r.reached for r in domain_mixing.reached_shares(plan, {"en": 0.9, "de": 0.1}).collect()}
+    assert shares["en"] == pytest.approx(0.5) and "miss" in caplog.text
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(i, 60 + i % 50, lang), lang) for i, lang in enumerate(["en"] * 200 + ["de"] * 60 + ["fr"] * 40)]
     rows += [(900, prose(1, 100, "en") + " " + prose(2, 100, "de"), None), (901, None, None), (902, "", "en")]
