@@ -1,7 +1,7 @@
 """Prepare a training corpus: keep good text, drop near-copies, hide personal data, balance, pack.
 
 Each stage takes the documents that the one before it kept and returns documents
-with the same columns; the last returns batches of token pieces.  Stages are written
+with the same columns; the last returns batches of token pieces, ready to train on.  Stages are written
 as Parquet in the shared work folder and read back, so a lost executor costs one
 stage at most.
 
@@ -43,8 +43,8 @@ def balance(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Batches of pieces of near-equal length."""
-    return length_buckets.pack(length_buckets.token_counts(docs))
+    """Batches of pieces of near-equal length, with their tokens; ``row_id`` tells repeats of a document apart."""
+    return length_buckets.in_batches(length_buckets.token_pieces(docs))
 
 
 STAGES = [("quality classifier", keep_good), ("near duplicates", drop_near_copies), ("personal data", hide_personal_data),
