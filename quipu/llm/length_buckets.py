@@ -25,8 +25,8 @@ CONTEXT = 4096
 BUCKETS = 16
 #: Tokens in a batch, padding included.
 BATCH_TOKENS = 131_072
-#: Pieces that one task numbers at most, on average.
-PIECES_PER_SLOT = 50_000
+#: Pieces and tokens that are numbered together at most, on average.
+PIECES_PER_SLOT, TOKENS_PER_SLOT = 50_000, 8_000_000
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -156,7 +156,7 @@ def in_batches(pieces: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS
     # At most ``context`` rows.
     histogram = {r.n_tokens: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     bounds = best_boundaries(histogram, buckets)
-    slots = 1 + sum(histogram.values()) // PIECES_PER_SLOT
+    slots = 1 + max(sum(histogram.values()) // PIECES_PER_SLOT, sum(n * k for n, k in histogram.items()) // TOKENS_PER_SLOT)
     bucket = F.lit(context)
     for bound in reversed(bounds):
         bucket = F.when(F.col("n_tokens") <= bound, F.lit(bound)).otherwise(bucket)
