@@ -8,7 +8,8 @@ one-row metadata table (feature order, training time).
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import asdict, dataclass
+from ast import literal_eval
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -44,6 +45,11 @@ ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
+def with_leaf_size(cfg: BoostConfig, n_rows: int) -> BoostConfig:
+    """The settings with a leaf size for so many training rows, unless they name one."""
+    return cfg if cfg.min_instances_per_node else replace(cfg, min_instances_per_node=max(1, min(LARGEST_LEAF, n_rows // 20)))
+
+
 def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig()) -> GBTClassificationModel:
     """Fit on rows with ``loan_id``, ``features`` (array<double>) and ``label`` (double).
 
@@ -54,11 +60,11 @@ def fit_classifier(train: DataFrame, cfg: BoostConfig = BoostConfig()) -> GBTCla
     n = train.count()
     tasks = max(min(train.sparkSession.sparkContext.defaultParallelism, 1 + n // ROWS_PER_TASK), n // MOST_ROWS_PER_TASK)
     train = train.repartition(tasks, "loan_id").sortWithinPartitions("loan_id")
-    leaf = cfg.min_instances_per_node or max(1, min(LARGEST_LEAF, n // 20))
+    cfg = with_leaf_size(cfg, n)
     gbt = GBTClassifier(
         featuresCol="_fv", labelCol="label", maxIter=cfg.max_iter, maxDepth=cfg.max_depth,
         stepSize=cfg.step_size, subsamplingRate=cfg.subsampling_rate,
-        featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=leaf,
+        featureSubsetStrategy=cfg.feature_subset, minInstancesPerNode=cfg.min_instances_per_node,
         maxBins=cfg.max_bins, seed=cfg.seed, cacheNodeIds=False,
         checkpointInterval=cfg.checkpoint_interval)
     return gbt.fit(train.select(array_to_vector("features").alias("_fv"), "label"))
@@ -111,6 +117,11 @@ def save_bundle(path: str, model: GBTClassificationModel, scaler: DataFrame, enc
     meta.write.parquet(f"{path}/meta")
 
 
+def saved_settings(spark: SparkSession, path: str) -> BoostConfig:
+    """The settings that a saved model was trained with."""
+    return BoostConfig(**literal_eval(spark.read.parquet(f"{path}/meta").first().config))
+
+
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     """Load a saved bundle; fails when the folder holds no trained model."""
     try:

@@ -63,8 +63,9 @@ def train(spark: SparkSession, data_dir: str, cfg: M.BoostConfig = M.BoostConfig
     run = out_dir or new_run_dir(spark, "train_risk_model")
     trained_at = _dt.datetime.now()
     rows, scaler, encoder = feature_rows(spark, data_dir, run)
-    asked, cfg = cfg, with_chosen_leaf(spark, data_dir, cfg)
-    model = M.fit_classifier(rows.where(F.col("split") == "train").select("loan_id", "features", "label"), cfg)
+    train_rows = rows.where(F.col("split") == "train").select("loan_id", "features", "label")
+    asked, cfg = cfg, M.with_leaf_size(with_chosen_leaf(spark, data_dir, cfg), train_rows.count())
+    model = M.fit_classifier(train_rows, cfg)
     test_pred = write_and_reload(
         M.predict(model, rows.where(F.col("split") == "test")).select(*PREDICTION_COLUMNS),
         f"{run}/test_predictions")
