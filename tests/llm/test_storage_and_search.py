@@ -7,6 +7,8 @@ import itertools
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from quipu.llm import domain_mixing, length_buckets, pivot_search, web_archive
 from quipu.session import new_run_dir
 from tests.llm.conftest import prose
@@ -98,6 +100,23 @@ def test_search_is_exact(spark):
     assert got == sorted(want)
 
 
+def test_search_skips_groups_that_cannot_win(spark):
+    """Vectors in tight, distant clusters: a query needs few of the groups and still finds the true best."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 8)) * 40
+    x = np.floor((centres[np.arange(600) % 12] + rng.normal(size=(600, 8))) * 256).astype(int)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vec array<long>")
+    anchor = x[:12].astype(float)
+    placed = pivot_search.with_pivots(vectors, anchor)
+    each = lambda reduce: F.array(*[reduce(F.col("far")[i]) for i in range(12)])
+    groups = placed.groupBy("cell").agg(F.max("norm").alias("longest"), each(F.min).alias("least"), each(F.max).alias("most")).collect()
+    asked = pivot_search.with_promise(placed.where("vec_id % 50 = 0"), groups)
+    found = pivot_search.best_in_groups(asked.withColumn("cell", F.col("first")), placed, {g.cell: 600 for g in groups}, 5)
+    assert pivot_search.still_promising(asked, found, 5).count() < 12 * 11 / 4
+    got = {(r.query_id, r["rank"]): r.score for r in pivot_search.top_products(vectors.where("vec_id % 50 = 0"), vectors).collect()}
+    assert got == {(k, n + 1): s for k in range(0, 600, 50) for n, s in enumerate(sorted((int(x[j] @ x[k]) for j in range(600) if j != k), reverse=True)[:5])}
+
+
 def test_mix_without_a_domain_and_with_only_one(spark):
     docs = spark.createDataFrame([(i, prose(i, 80, lang), lang) for i, lang in enumerate(["en"] * 30 + ["de"] * 30)], "doc_id long, text string, lang string")
     labelled = docs.selectExpr("doc_id", "lang as domain")
