@@ -8,6 +8,7 @@ vectorised helper (see ``quipu.operators.fuzzy``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -113,12 +114,16 @@ def membership_columns() -> dict[str, Column]:
     return out
 
 
-def cut_columns() -> dict[str, Column]:
-    """Cut of each output term: maximum over its rules of the rule strength."""
+def rule_strengths() -> list[Column]:
+    """Strength of each rule, in the order of ``RULES``: the least degree of its terms."""
+    return [F.least(*[F.col(a.replace(".", "_")) for a in antecedents]) for antecedents, _ in RULES]
+
+
+def cut_columns(weights: Sequence[float] | None = None) -> dict[str, Column]:
+    """Cut of each output term: maximum over its rules of the rule strength, times the rule's weight if given."""
     by_term: dict[str, list[Column]] = {t: [] for t in OUTPUT_TERMS}
-    for antecedents, term in RULES:
-        parts = [F.col(a.replace(".", "_")) for a in antecedents]
-        by_term[term].append(F.least(*parts) if len(parts) > 1 else parts[0])
+    for i, (strength, (_, term)) in enumerate(zip(rule_strengths(), RULES)):
+        by_term[term].append(strength if weights is None else strength * F.lit(float(weights[i])))
     out = {}
     for term, strengths in by_term.items():
         if not strengths:

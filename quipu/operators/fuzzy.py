@@ -15,6 +15,8 @@ thresholds are not decided by floating-point noise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,18 +87,21 @@ def with_memberships(df: DataFrame) -> DataFrame:
     return out.drop(*inputs)
 
 
-def with_cuts(df: DataFrame) -> DataFrame:
+def with_cuts(df: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
     """Add the five output cuts ``w_<term>`` and ``rule_fired`` (any cut > 0)."""
-    cuts = ft.cut_columns()
+    cuts = ft.cut_columns(weights)
     out = df.withColumns(cuts)
     return out.withColumn("rule_fired", F.greatest(*[F.col(c) for c in _CUTS]) > F.lit(0.0))
 
 
 def with_fuzzy_score(df: DataFrame, score_col: str = "score_difuso",
-                     keep_terms: bool = False) -> DataFrame:
-    """Add the fuzzy risk score (0-100, 9 dp) and ``rule_fired`` to every row."""
+                     keep_terms: bool = False, weights: Sequence[float] | None = None) -> DataFrame:
+    """Add the fuzzy risk score (0-100, 9 dp) and ``rule_fired`` to every row.
+
+    ``weights`` (one per rule, 0 to 1) replace the default, by which all rules count alike.
+    """
     member_cols = [f"{v.name}_{t}" for v in ft.FUZZY_INPUTS for t in v.terms]
-    scored = with_cuts(with_memberships(df))
+    scored = with_cuts(with_memberships(df), weights)
     raw = centroid_udf(*[F.col(c) for c in _CUTS])
     scored = scored.withColumn(score_col, F.round(raw, SCORE_DIGITS))
     if not keep_terms:

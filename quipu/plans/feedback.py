@@ -52,6 +52,13 @@ def append_feedback(log_path: str, records: DataFrame) -> None:
     records.select(*cols).write.mode("append").parquet(log_path)
 
 
+def new_log(spark: SparkSession, data_dir: str) -> str:
+    """Start a log table in the work area from the current log; the input tables are never modified."""
+    path = new_run_dir(spark, "feedback_log")
+    tables.load_feedback_log(spark, data_dir).write.parquet(path)
+    return path
+
+
 def record_feedback(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Turn outcome submissions into log records and append them to a copy of the log.
 
@@ -61,10 +68,7 @@ def record_feedback(spark: SparkSession, data_dir: str, log_path: str | None = N
     records = write_and_reload(
         FB.outcome_records(tables.read_table(spark, data_dir, "outcome_reports")),
         new_run_dir(spark, "record_feedback_records"))
-    if log_path is None:
-        log_path = new_run_dir(spark, "feedback_log")
-        tables.load_feedback_log(spark, data_dir).write.parquet(log_path)
-    append_feedback(log_path, records)
+    append_feedback(log_path or new_log(spark, data_dir), records)
     return records
 
 

@@ -9,6 +9,7 @@ broadcast joins of fixed dimensions.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from quipu.operators import model as M
 from quipu.plans import modelling
 from quipu.plans.applications import class_distribution, external_factors
 from quipu.session import new_run_dir, write_and_reload
+from quipu.sources import schemas as S
 from quipu.sources import tables
 from quipu.sources.sinks import write_csv
 
@@ -222,3 +224,32 @@ def explain_decisions(apps: DataFrame, bundle: M.ModelBundle) -> DataFrame:
 def explain_model_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of an applicant's own figures moved the model's decision, and how far."""
     return explain_decisions(tables.load_application_batch(spark, data_dir), modelling.load(spark, data_dir))
+
+
+#: Smaller amounts tried for a counter-offer, in percent of the amount asked for.
+OFFER_STEPS = range(95, 0, -5)
+
+
+def suggested_amounts(apps: DataFrame, decide: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """(application_id, clase, monto, monto_sugerido): the largest tried amount that ``decide`` rates low risk.
+
+    ``decide`` adds ``clase`` to applications.  One rated low risk keeps its own amount;
+    without a positive amount, or with none that would do, the suggestion is NULL.
+    Only applications that need an offer are decided again.
+    """
+    asked = apps.withColumn("_asked", F.col("monto").cast("double"))
+    decided = write_and_reload(decide(asked).select("application_id", "clase", F.col("_asked").alias("monto")), f"{path}/decisions")
+    low = F.col("clase") == S.LOW
+    open_cases = asked.join(decided.where(~low & (F.col("monto") > 0)).select("application_id"), "application_id", "left_semi")
+    tried = open_cases.withColumn("_step", F.explode(F.array(*[F.lit(p) for p in OFFER_STEPS])))
+    tried = tried.withColumn("monto", F.col("_asked") * F.col("_step") / 100).withColumn("_tried", F.col("monto"))
+    offers = decide(tried).where(low).groupBy("application_id").agg(F.max("_tried").alias("_offer"))
+    suggestion = F.when(low & (F.col("monto") > 0), F.col("monto")).otherwise(F.col("_offer"))
+    return decided.join(offers, "application_id", "left").select("application_id", "clase", "monto", suggestion.alias("monto_sugerido"))
+
+
+def suggest_loan_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A counter-offer for each application not rated low risk: the largest smaller amount that would be."""
+    bundle = modelling.load(spark, data_dir)
+    return suggested_amounts(tables.load_application_batch(spark, data_dir),
+                             lambda apps: score_prepared(A.prepare_applications(apps), bundle), new_run_dir(spark, "suggest_loan_amount"))

@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quipu.plans.files import prepare_export_lines, read_export_lines
-from quipu.plans.monitoring import backtest
+from quipu.operators.rule_weights import learned_weights
+from quipu.plans.monitoring import backtest, refusals_by_group, repayment_records
+from quipu.plans.scoring import suggested_amounts
 from quipu.sources import schemas as S
 
 T = [dt.datetime(2025, m, 1) for m in (1, 4, 7)]
@@ -36,3 +40,55 @@ def test_export_files_to_prepared_loans(spark, tmp_path):
     out = prepare_export_lines(read_export_lines(spark, str(folder)), factors, str(tmp_path / "out")).collect()
     assert sorted((r.file_name[-5:], r.line_no, r.monto, r.anio, r.mes) for r in out) == [("a.csv", 2, 700.0, 2021, 3), ("a.csv", 3, 500.5, 2021, 3)]
     assert spark.read.parquet(str(tmp_path / "out/dedup_report")).first().removed == 1
+
+
+OUTCOME = "outcome_id long, application_id long, reported_at timestamp_ntz, Saldo double, AtrasoMaximo int"
+
+
+def test_refusals_of_good_borrowers_by_group(spark):
+    low, high = "BAJO_RIESGO", "ALTO_RIESGO"
+    decisions = spark.createDataFrame([(1, high, low, low), (2, high, high, low), (3, low, low, low)],
+                                      "application_id long, hybrid_clase string, ml_clase string, fuzzy_clase string")
+    apps = spark.createDataFrame([(1, 1, " casado", 39), (2, 1, "CASADO", 30), (3, None, "", None)],
+                                 "application_id long, Sexo int, EstadoCivil string, EdadDesembolsoNormalizada int")
+    reports = spark.createDataFrame([(1, 1, T[0], 0.0, 30), (2, 2, T[0], 0.0, 31)], OUTCOME)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in refusals_by_group(decisions, apps, reports).collect()}
+    assert len(got) == 3 * 3 * 2
+    for trait, group in (("Sexo", "1"), ("EstadoCivil", "CASADO"), ("Edad", "30")):
+        assert got["hibrido", trait, group] == (2, 2, 1, 1, 1.0)
+        assert got["ml", trait, group] == (2, 1, 1, 0, 0.0)
+        assert got["difuso", trait, "SIN_DATO"] == (1, 0, 0, 0, None)
+
+
+def by_amount(apps):
+    """A stand-in for the model: low risk up to each applicant's limit."""
+    return apps.withColumn("clase", F.when(F.col("monto") <= F.col("tope"), "BAJO_RIESGO").otherwise("ALTO_RIESGO")) \
+               .withColumns({"score_difuso": F.lit(40.0), "confianza": F.lit(0.8)})
+
+
+def test_largest_amount_of_low_risk(spark, tmp_path):
+    rows = [(1, 1000.0, 1000.0), (2, 1000.0, 720.0), (3, 1000.0, 49.0), (4, None, 10.0), (5, 0.0, 10.0), (6, -5.0, -9.0)]
+    apps = spark.createDataFrame(rows, "application_id long, monto double, tope double")
+    got = {r.application_id: r.monto_sugerido for r in suggested_amounts(apps, by_amount, str(tmp_path / "offers")).collect()}
+    assert got == {1: 1000.0, 2: 700.0, 3: None, 4: None, 5: None, 6: None}
+
+
+def test_repayment_becomes_feedback_once(spark):
+    apps = spark.createDataFrame([(i, T[0], 100.0 if i < 3 else None, 500.0) for i in range(1, 6)],
+                                 "application_id long, received_at timestamp_ntz, monto double, tope double")
+    reports = spark.createDataFrame([(1, 1, T[1], 0.0, 200), (2, 1, T[2], 0.0, 0), (3, 2, T[1], 0.0, 400), (4, 3, T[1], 0.0, -1), (5, 4, T[1], 0.0, 3)], OUTCOME)
+    known = spark.createDataFrame([("APP_4",), ("EVAL_1",)], "id_evaluacion string")
+    records = repayment_records(apps, reports, known, by_amount)
+    got = {r.id_evaluacion: (r.fecha_feedback, r.resultado_real, r.correcto, r.monto) for r in records.collect()}
+    assert got == {"APP_1": (T[2], "BAJO_RIESGO", True, 100.0), "APP_2": (T[1], "ALTO_RIESGO", False, 100.0)}
+    assert repayment_records(apps, reports, known.unionByName(records.select("id_evaluacion")), by_amount).isEmpty()
+
+
+def test_a_misleading_rule_loses_weight(spark):
+    """Rule 1 calls for a very high score but holds for good loans beside rule 10; rule 2 tells the truth."""
+    strengths = lambda *held: [0.8 if rule in held else 0.0 for rule in range(1, 16)]
+    rows = [(strengths(1, 10), False)] * 60 + [(strengths(2, 10), True)] * 30 + [(strengths(10), False)] * 30
+    weights = learned_weights(spark.createDataFrame(rows, "reglas array<double>, mora boolean"))
+    assert weights[0] < 0.3 and weights[1] == 1 and all(0 <= w <= 1 for w in weights)
+    assert all(w == 1 for rule, w in enumerate(weights, 1) if rule not in (1, 2, 10))
+    assert learned_weights(spark.createDataFrame(rows[:60], "reglas array<double>, mora boolean")) == [1.0] * 15
