@@ -84,6 +84,27 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return out.drop("_bucket") if bucket_col == "_bucket" else out
 
 
+def _brackets(clean: DataFrame, left: Sequence[tuple[int, int]], sizes: Sequence[int], slack: float) -> list[tuple[int, float, float, list[int]]]:
+    """(column, low, high, ranks): disjoint ranges of values that should hold the wanted (column, rank) pairs.
+
+    Each column takes one approximate sketch, however many ranks are wanted of it.
+    """
+    by_column: dict[int, list[int]] = {}
+    for i, r in left:
+        by_column.setdefault(i, []).append(r)
+    near = clean.agg(*[F.percentile_approx(f"c{i}", [p for r in own for p in (max(0.0, r / sizes[i] - slack), min(1.0, r / sizes[i] + slack))],
+                                           APPROX_ACCURACY) for i, own in by_column.items()]).first()
+    out: list[tuple[int, float, float, list[int]]] = []
+    for (i, own), bounds in zip(by_column.items(), near):
+        for r, low, high in zip(own, bounds[::2], bounds[1::2]):
+            if out and out[-1][0] == i and low <= out[-1][2]:
+                _, start, end, ranks = out.pop()
+                out.append((i, min(start, low), max(end, high), [*ranks, r]))
+            else:
+                out.append((i, low, high, [r]))
+    return out
+
+
 def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: Callable[[int], Sequence[int]],
                     partitions: int | None = None) -> dict[str, tuple[int, dict[int, float]]]:
     """Per column: the number of values, and the exact value at each wanted rank (1 = smallest).
@@ -99,20 +120,23 @@ def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: Callable[[int], S
     found: dict[tuple[int, int], float] = {}
     slack = 2.0 / APPROX_ACCURACY
     while left:
-        near = clean.agg(*[F.percentile_approx(f"c{i}", [max(0.0, r / sizes[i] - slack), min(1.0, r / sizes[i] + slack)],
-                                               APPROX_ACCURACY) for i, r in left]).first()
-        below = clean.agg(*[F.count_if(F.col(f"c{i}") < lo) for (i, _), (lo, _) in zip(left, near)]).first()
-        inside = F.array_compact(F.array(*[
-            F.when(F.col(f"c{i}").between(lo, hi), F.struct(F.lit(k).alias("item"), F.col(f"c{i}").alias("value")))
-            for k, ((i, _), (lo, hi)) in enumerate(zip(left, near))]))
+        brackets = _brackets(clean, left, sizes, slack)
+        below = clean.agg(*[F.count_if(F.col(f"c{i}") < low) for i, low, _, _ in brackets]).first()
+        # Brackets of one column are disjoint, so a value has at most one place.
+        places: dict[int, list[Column]] = {}
+        for k, (i, low, high, _) in enumerate(brackets):
+            place = F.struct(F.lit(k).alias("item"), F.col(f"c{i}").alias("value"))
+            places.setdefault(i, []).append(F.when(F.col(f"c{i}").between(low, high), place))
+        inside = F.array_compact(F.array(*[F.coalesce(*own) for own in places.values()]))
         counts = clean.select(F.explode(inside).alias("s")).groupBy("s.item", "s.value").agg(F.count("*").alias("n")).persist()
         try:
             ranked = running_totals(counts, ["item"], ["value"], "n", "cum", partitions)
-            target = F.array(*[F.lit(r - b) for (_, r), b in zip(left, below)])[F.col("item")]
-            hits = ranked.where((F.col("cum") - F.col("n") < target) & (target <= F.col("cum"))).collect()
+            wanted = F.array(*[F.array(*[F.lit(r - b).cast("long") for r in own]) for (_, _, _, own), b in zip(brackets, below)])[F.col("item")]
+            here = F.filter(wanted, lambda t: (F.col("cum") - F.col("n") < t) & (t <= F.col("cum")))
+            hits = ranked.select("item", "value", F.explode(here).alias("rank")).collect()
         finally:
             counts.unpersist()
-        found.update({left[h.item]: h.value for h in hits})
+        found.update({(brackets[h.item][0], h["rank"] + below[h.item]): h.value for h in hits})
         left, slack = [want for want in left if want not in found], slack * 20
     return {c: (sizes[i], {r: v for (k, r), v in found.items() if k == i}) for i, c in enumerate(cols)}
 

@@ -166,18 +166,22 @@ def prepared_loans(spark: SparkSession, data_dir: str, path: str | None = None)
     return L.prepare_loans(deduped, global_factors(spark, data_dir))
 
 
-def attach_local_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared loans with the factors of their own region and grant month, written as a table.
+def loans_with_local_factors(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Prepared loans with the factors of their own region and grant month, written as a table in ``path``.
 
     Loans of one region and month share their factors, so a model can learn from them,
     which it cannot from one average for all loans.
     """
-    path = new_run_dir(spark, "attach_local_factors")
     offices = tables.load_offices(spark, data_dir)
     loans = R.office_region(L.clean_loans(_written_once(spark, data_dir, path)), offices)
     cases = R.monthly_region_cases(tables.load_case_reports(spark, data_dir), offices)
     anomalies = R.anomaly_by_month(tables.load_temperature(spark, data_dir))
-    prepared = write_and_reload(R.with_local_factors(loans, cases, anomalies), f"{path}/prepared")
+    return write_and_reload(R.with_local_factors(loans, cases, anomalies), f"{path}/prepared")
+
+
+def attach_local_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case intensity and temperature anomaly of each prepared loan's own region and grant month."""
+    prepared = loans_with_local_factors(spark, data_dir, new_run_dir(spark, "attach_local_factors"))
     return prepared.select("loan_id", "region", "anio", "mes", "casos", "covid_intensity", "temperatura_anomalia")
 
 

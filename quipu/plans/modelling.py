@@ -168,30 +168,35 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{train(spark, data_dir)}/metrics")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training or test, for every prepared loan."""
-    loans = prepared_loans(spark, data_dir).select("loan_id", LABEL)
-    split = FT.stratified_split(write_and_reload(loans, new_run_dir(spark, "stratified_split")))
-    return split.select("loan_id", LABEL, "split")
+def _split_loans(spark: SparkSession, data_dir: str, job: str, *columns: str) -> DataFrame:
+    """``columns`` of every prepared loan with its ``split``, as a written table."""
+    run = new_run_dir(spark, job)
+    loans = write_and_reload(prepared_loans(spark, data_dir, run).select("loan_id", LABEL, *columns), f"{run}/loans")
+    return write_and_reload(FT.stratified_split(loans), f"{run}/split")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(spark, data_dir, new_run_dir(spark, "features"))[0]
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training or test, for every prepared loan."""
+    return _split_loans(spark, data_dir, "stratified_split").select("loan_id", LABEL, "split")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded marital status of every prepared loan (fitted on training rows)."""
-    return _features(spark, data_dir).select("loan_id", "EstadoCivil", "EstadoCivil_encoded")
+    loans = _split_loans(spark, data_dir, "label_encode", "EstadoCivil")
+    encoder = FT.fit_label_encoder(loans.where("split = 'train'"), "EstadoCivil")
+    return FT.apply_label_encoder(loans, encoder, "EstadoCivil").select("loan_id", "EstadoCivil", "EstadoCivil_encoded")
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled numeric features of every prepared loan (fitted on training rows)."""
-    return _features(spark, data_dir).select("loan_id", *FT.NUMERIC_FEATURES)
+    loans = _split_loans(spark, data_dir, "standard_scale", *FT.NUMERIC_FEATURES)
+    scaler = FT.fit_scaler(loans.where("split = 'train'"), FT.NUMERIC_FEATURES)
+    return FT.apply_scaler(loans, FT.scaler_params(scaler)).select("loan_id", *FT.NUMERIC_FEATURES)
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vector and label of every prepared loan."""
-    return _features(spark, data_dir).select("loan_id", "features", "label")
+    return feature_rows(spark, data_dir, new_run_dir(spark, "features"))[0].select("loan_id", "features", "label")
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving files.
 
-* decisions: applications -> hybrid decisions, appended once per id to a
-  Parquet file sink (exactly-once through the sink's commit log).
+* decisions: applications -> hybrid decisions, once per id, each micro-batch in
+  its own committed folder.
 * regional decisions: applications -> hybrid decisions with region factors
   resolved again for every micro-batch, so each batch sees the factor
   sources (e.g. the case-count stream's per-region table) as they stand.
@@ -14,8 +14,10 @@
 * case counts: running counts per raw location; after each batch they are
   matched to the region dimension and published.
 
-Duplicate checks keep the ids already seen in the checkpointed state store,
-which Spark partitions by key across tasks; no watermark drops late rows.
+Decision streams look the ids of each batch up in a log of the ids decided before, so
+a resubmission is dropped however late it comes, no late row is shut out, and no state
+grows with the stream.  Request validation keeps the ids already seen in the
+checkpointed state store, which Spark partitions by key across tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from quipu.plans.requests import parse_requests
 from quipu.plans.scoring import regional_scores, score_prepared
 from quipu.sources import schemas as S
 from quipu.sources.tables import doubles_nan_to_null
-from quipu.streaming.sinks import BatchTable
+from quipu.streaming.sinks import BatchTable, IdLog
 
 STREAM_DECISION_COLUMNS = ["application_id", "received_at", "clase", "prediccion_numerica", "confianza",
                            "score_difuso", "interpretacion_difusa", "nota_decision"]
@@ -63,15 +65,31 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _decide_once(apps: DataFrame, paths: StreamPaths, decide: Callable[[DataFrame], DataFrame], available_now: bool) -> StreamingQuery:
+    """Write ``decide(rows)`` for the rows of every micro-batch whose application is new.
+
+    A replayed batch sees the ids of the batches before it only, so it gives the same rows
+    again, and readers take one committed attempt.
+    """
+    table, seen = BatchTable(paths.sink), IdLog(f"{paths.sink}/ids", "application_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            new = seen.unseen(batch, batch_id)
+            table.write(decide(new).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            seen.add(new, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(apps.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint), available_now)
+
+
 def decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, bundle: ModelBundle,
                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Score arriving applications once per id; the model is loaded once per query."""
-    apps = _source(spark, paths.source, schema, files_per_batch).dropDuplicates(["application_id"])
-    decided = score_prepared(A.prepare_applications(doubles_nan_to_null(apps)), bundle)
-    writer = (decided.select(*STREAM_DECISION_COLUMNS).writeStream.format("parquet")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.sink)
-              .outputMode("append"))
-    return _run(writer, available_now)
+    apps = doubles_nan_to_null(_source(spark, paths.source, schema, files_per_batch))
+    return _decide_once(apps, paths, lambda new: score_prepared(A.prepare_applications(new), bundle).select(*STREAM_DECISION_COLUMNS), available_now)
 
 
 def regional_decision_stream(spark: SparkSession, paths: StreamPaths, schema: StructType, bundle: ModelBundle,
@@ -86,21 +104,12 @@ def regional_decision_stream(spark: SparkSession, paths: StreamPaths, schema: St
     batch without a restart.  Each batch is written to its own committed folder of
     a ``BatchTable``, so a replayed batch never duplicates output.
     """
-    table = BatchTable(paths.sink)
-
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        out = regional_scores(resolve(batch), batch.columns, bundle)
-        table.write(out.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    apps = doubles_nan_to_null(_source(spark, paths.source, schema, files_per_batch)
-                               .dropDuplicates(["application_id"]))
-    writer = (apps.writeStream.outputMode("append").foreachBatch(decide)
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now)
+    apps = doubles_nan_to_null(_source(spark, paths.source, schema, files_per_batch))
+    return _decide_once(apps, paths, lambda new: regional_scores(resolve(new), apps.columns, bundle), available_now)
 
 
-def regional_decisions_so_far(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
-    """Every committed regional decision of the stream."""
+def decisions_so_far(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:
+    """Every committed decision of a stream, regional or not."""
     return BatchTable(paths.sink).all_batches(spark)
 
 

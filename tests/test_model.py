@@ -110,7 +110,7 @@ def test_regional_stream_matches_batch_and_refreshes_factors(spark, sf001, bundl
         .write.mode("append").parquet(paths.source)
     S.regional_decision_stream(spark, paths, apps.schema, bundle, resolve).awaitTermination()
 
-    out = S.regional_decisions_so_far(spark, paths)
+    out = S.decisions_so_far(spark, paths)
     assert out.count() == len(ids) == out.select("application_id").distinct().count()
     live = out.where("fuente_datos = 'TIEMPO_REAL'")
     early = {r.temperatura_anomalia for r in live.where(F.col("application_id") <= cut).collect()}

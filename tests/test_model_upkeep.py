@@ -151,3 +151,19 @@ def test_a_newer_model_is_used_only_if_better(spark, sf001, bundle_dir, changed)
     after = modelling.path_in_use(spark, sf001, SMALL)
     assert (after != before) == changed and modelling.bundle_path(spark, sf001, SMALL) == bundle_dir
     assert M.load_bundle(spark, after).model.getNumTrees == 5
+
+
+def test_models_without_some_features_are_measured_alike(spark, sf001, bundle_dir):
+    """The label is made up to follow the case factor, so only models that know it do well."""
+    loans = spark.read.parquet(f"{bundle_dir}/split").drop("split", FT.FUZZY_FEATURE)
+    cases = (F.pmod(F.hash("loan_id"), F.lit(100)) / 100).cast("double")
+    loans = loans.withColumn("covid_intensity", cases).withColumn(LABEL, (F.col("covid_intensity") < 0.7).cast("int"))
+    run = new_run_dir(spark, "test-feature-sets")
+    loans.write.parquet(f"{run}/loans")
+    before = modelling.path_in_use(spark, sf001, SMALL)
+    rows = {r.conjunto: r for r in model_upkeep.compare_feature_sets(spark.read.parquet(f"{run}/loans"), run, SMALL).collect()}
+    assert {k: r.n_features for k, r in rows.items()} == {"todo": 20, "sin_difuso": 19, "sin_externos": 18, "sin_ambos": 17}
+    assert len({(r.n_train, r.n_test) for r in rows.values()}) == 1 and rows["todo"].n_train + rows["todo"].n_test == loans.count()
+    assert rows["todo"].perdida_auc == 0 and rows["todo"].roc_auc > 0.95 and rows["sin_difuso"].roc_auc > 0.95
+    assert rows["sin_externos"].roc_auc < 0.7 and rows["sin_ambos"].perdida_auc == rows["todo"].roc_auc - rows["sin_ambos"].roc_auc > 0.25
+    assert modelling.path_in_use(spark, sf001, SMALL) == before

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quipu.plans.requests import parse_requests
 from quipu.streaming import streams as S
-from quipu.streaming.sinks import BatchTable
+from quipu.streaming.sinks import BatchTable, IdLog
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -120,3 +120,23 @@ def test_published_factor_resolver_follows_case_stream(spark, tmp_path):
     _run([S.case_count_stream(spark, paths, spark.createDataFrame([], schema).schema, regions)])
     assert factors() == {1: ("LIMA", 1 / 100000, 0.25), 2: ("PAMPA", 2 / 100000, 0.25),
                          3: ("LIMA", 1 / 100000, 0.25)}
+
+
+def test_ids_are_handled_once_however_late_they_return(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IdLog, "FAN", 2)
+    log, seen = IdLog(str(tmp_path / "ids"), "id"), set()
+    batches = [[1, 2, 2], [3, None], [None, 1, 4], [5], [900, -7, 3], [2, 6, 6], [4, 900, 1]]
+    for k, ids in enumerate(batches):
+        rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, name string")
+        new = [r.id for r in log.unseen(rows, k).collect()]
+        assert len(new) == len(set(new)) and set(new) == set(ids) - seen
+        log.add(log.unseen(rows, k), k)
+        if k in (1, 4):  # a restarted stream handles its last batch again, with the same result
+            log = IdLog(str(tmp_path / "ids"), "id")
+            assert {r.id for r in log.unseen(rows, k).collect()} == set(new)
+            log.add(log.unseen(rows, k), k)
+        seen |= set(ids)
+    # Seven batches are one table of four, one of two, and one of a single batch.
+    assert [len(log._folders(spark, level, index)) for level, index in ((2, 0), (1, 2), (0, 6))] == [1, 1, 1]
+    everything = [r.id for r in log.before(spark, 7).collect()]
+    assert len(everything) == len(seen) and set(everything) == seen
