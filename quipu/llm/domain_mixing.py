@@ -25,7 +25,7 @@ VOCABULARY = 4_000
 #: Relative error at which the rate solver stops.
 TOLERANCE = 0.002
 #: It also stops once this many steps have lowered the error by less than this share: then the targets can't be met.
-PATIENCE, PROGRESS = 20, 0.05
+PATIENCE, PROGRESS = 20, 0.01
 
 #: Wanted shares of tokens by language.
 TARGETS = {"en": 0.56, "de": 0.16, "fr": 0.16, "es": 0.12}
@@ -97,10 +97,10 @@ def fit_rates(rows: DataFrame, targets: list[float]) -> tuple[Column, list[float
     """An expression for each row's rate, and the domain totals it gives.
 
     Minimises the squared error of the expected totals over non-negative rates,
-    starting from rate 1.  Steps are measured in tokens, so documents of equal
-    posterior get equal rates whatever their length.  A row's rate follows from the
-    few gradient vectors alone, so no rate is stored between steps and a lost
-    executor costs nothing but its scan.
+    starting from rate 1, by projected gradient steps with momentum.  Steps are measured
+    in tokens, so documents of equal posterior get equal rates whatever their length.  A
+    row's rate follows from the few gradient vectors alone, so no rate is stored between
+    steps and a lost executor costs nothing but its scan.
     """
     n = len(targets)
     p = [F.col("posterior")[k] for k in range(n)]
@@ -109,24 +109,30 @@ def fit_rates(rows: DataFrame, targets: list[float]) -> tuple[Column, list[float
     gram = np.array([x or 0.0 for x in gram_row], float).reshape(n, n)
     scale = np.sqrt(np.maximum(np.diag(gram), 1e-9))
     step = 1 / max(1e-9, float(np.linalg.eigvalsh(gram / np.outer(scale, scale)).max()))
+    #: Per step: what each domain takes off a rate, and the share of the move that is made again.
     steps: list[list[float]] = []
 
-    def rate() -> Column:
-        if not steps:
-            return F.lit(1.0)
-        moves = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-        return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - sum((p[k] * s[k] for k in range(n)), F.lit(0.0))))
+    def moved(r: Column, s: Column) -> Column:
+        rate = F.greatest(F.lit(0.0), r["ahead"] - sum((p[k] * s[k] for k in range(n)), F.lit(0.0)))
+        return F.struct(rate.alias("rate"), (rate + s[n] * (rate - r["rate"])).alias("ahead"))
+
+    def rates() -> Column:
+        start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
+        return F.aggregate(F.array(*(F.array(*map(F.lit, s)) for s in steps)), start, moved) if steps else start
 
     target = np.array(targets)
     errors: list[float] = []
+    pace = 1.0
     while True:
-        got = np.array([x or 0.0 for x in rows.select(rate().alias("rate"), mass.alias("mass"), *(p[k].alias(f"p{k}") for k in range(n)))
-                        .agg(*(F.sum(F.col("rate") * F.col("mass") * F.col(f"p{k}")) for k in range(n))).head()], float)
-        errors.append(float(np.abs(got - target).max()))
-        stuck = len(errors) > PATIENCE and errors[-1] > (1 - PROGRESS) * errors[-1 - PATIENCE]
-        if stuck or errors[-1] <= TOLERANCE * max(target.sum(), 1e-9):
-            return rate(), got.tolist()
-        steps.append((step * (got - target) / scale ** 2).tolist())
+        found = rows.select(rates().alias("r"), mass.alias("mass"), *(p[k].alias(f"p{k}") for k in range(n)))
+        sums = found.agg(*(F.sum(F.col(f"r.{which}") * F.col("mass") * F.col(f"p{k}")) for which in ("rate", "ahead") for k in range(n))).head()
+        got, ahead = np.array([x or 0.0 for x in sums], float).reshape(2, n)
+        errors.append(float(np.linalg.norm((got - target) / scale)))
+        stuck = len(errors) > PATIENCE and min(errors[-PATIENCE:]) > (1 - PROGRESS) * min(errors[:-PATIENCE])
+        if stuck or float(np.abs(got - target).max()) <= TOLERANCE * max(target.sum(), 1e-9):
+            return rates()["rate"], got.tolist()
+        last, pace = pace, (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        steps.append([*(step * (ahead - target) / scale ** 2).tolist(), (last - 1) / pace])
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None) -> DataFrame:
