@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quipu.operators.applications import prepare_applications
-from quipu.operators.fuzzy import _centroid, with_band, with_fuzzy_score
+from quipu.operators.fuzzy import OUTPUT_TRIANGLES, _centroid, centroid_function, with_band, with_fuzzy_score
 
 # Applicant inputs and the scores recorded for them in the service's decision log:
 # amount, income, months banked, over-indebtedness score, prior debt, covid, score.
@@ -76,3 +77,10 @@ def test_null_inputs_take_defaults(spark):
     a = with_fuzzy_score(df).first().score_difuso
     b = with_fuzzy_score(dflt).first().score_difuso
     assert a == b and not math.isnan(a)
+
+
+def test_scores_do_not_depend_on_how_many_rows_are_scored_at_once():
+    cuts = np.random.default_rng(3).random((300, 5)) * (np.arange(300)[:, None] % 3 > 0)
+    whole, few = (centroid_function(OUTPUT_TRIANGLES, rows_at_once=n)(cuts) for n in (300, 7))
+    assert np.array_equal(whole, few) and whole[0] == 50.0
+    assert len(centroid_function(OUTPUT_TRIANGLES)(cuts[:0])) == 0
