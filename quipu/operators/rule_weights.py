@@ -45,9 +45,11 @@ def score_sums(rows: DataFrame, weights: np.ndarray) -> dict[bool, np.ndarray]:
         score = centroid(cuts)
         slope = np.zeros_like(strengths)
         for t in range(n_terms):
-            lowered = cuts.copy()
+            # A term that no rule cuts stays as it is, so its slope is 0.
+            cut = np.flatnonzero(cuts[:, t] > 0)
+            lowered, per_cut = cuts[cut], np.zeros(len(cuts))
             lowered[:, t] *= 1 - nudge
-            per_cut = np.where(cuts[:, t] > 0, (score - centroid(lowered)) / np.where(cuts[:, t] > 0, cuts[:, t] * nudge, 1), 0)
+            per_cut[cut] = (score[cut] - centroid(lowered)) / (cuts[cut, t] * nudge)
             own = term_of == t
             # Only the rule that sets a cut moves it.
             slope[:, own] = per_cut[:, None] * strengths[:, own] * (weighted[:, own] == cuts[:, [t]])
