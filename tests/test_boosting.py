@@ -59,3 +59,24 @@ def test_many_rows_give_a_model_that_follows_their_trees(loans, monkeypatch):
 
     rows = M.predict(model, loans).select("features", "p_bajo").collect()
     assert [r.p_bajo for r in rows] == pytest.approx([1 / (1 + np.exp(-2 * margin(r.features))) for r in rows])
+
+
+def test_models_fitted_side_by_side_share_jobs_and_equal_single_ones(spark, loans):
+    few = loans.withColumn("features", F.slice("features", 1, 2)).where("label = 1 or loan_id % 3 > 0")
+    large = M.BoostConfig(max_iter=4, max_depth=3, min_instances_per_node=500)
+    fits = [(loans, 3000, CFG), (few, few.count(), CFG), (loans, 3000, large)]
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+
+    def jobs(group, fit):
+        context.setJobGroup(group, group)
+        try:
+            return fit(), len(tracker.getJobIdsForGroup(group))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    together, n_together = jobs("together", lambda: B.boosted_side_by_side(fits))
+    single, n_single = jobs("single", lambda: [B.boosted_trees(*fit) for fit in fits])
+    assert n_together < n_single * 0.7
+    for (trees, bounds), (own_trees, own_bounds) in zip(together, single):
+        assert all(np.array_equal(a, b) for a, b in zip(bounds, own_bounds))
+        assert len(trees) == len(own_trees) == 4 and all(np.array_equal(a, b) for one, other in zip(trees, own_trees) for a, b in zip(one, other))
