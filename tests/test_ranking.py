@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quipu.operators.features import stratified_split
 from quipu.operators.ranking import exact_quantiles, mann_whitney_auc, running_totals
@@ -84,6 +85,20 @@ def test_split_exact_with_many_hash_buckets(spark, monkeypatch):
         assert sum(1 for i in ids if a[i] == "test") == -(-len(ids) * 2 // 10)
 
 
+def test_split_leaves_most_rows_where_they_are(spark, monkeypatch):
+    """Exact with repeated ids too; only rows near the end of the test rows are moved to be ranked."""
+    import quipu.operators.features as FT
+    monkeypatch.setattr(FT, "ROWS_PER_SPLIT_BUCKET", 50)
+    df = spark.range(0, 4000, 1, 4).select((F.col("id") % 1500).alias("loan_id"), F.when(F.col("id") % 7 > 0, F.col("id") % 2).alias("Class_202309FM"),
+                                           F.spark_partition_id().alias("was")).localCheckpoint()
+    rows = stratified_split(df).withColumn("now", F.spark_partition_id()).collect()
+    assert sum(r.was != r.now for r in rows) < 400
+    for label in (0, 1):
+        n = df.where(F.col("Class_202309FM") == label).count()
+        own = [r.split for r in rows if r.Class_202309FM == label]
+        assert len(own) == n and own.count("test") == -(-n * 2 // 10)
+
+
 def test_running_totals_many_value_buckets(spark):
     df = spark.range(0, 5000).selectExpr("id % 2 AS g", "(id * 7919) % 5000 AS o", "id % 3 AS w")
     out = running_totals(df, ["g"], ["o"], "w", "cum", buckets=23).collect()
