@@ -28,6 +28,20 @@ def test_trees_do_not_depend_on_where_rows_lie(loans, monkeypatch):
     assert all(np.array_equal(a, b) for one, other in zip(two, four) for a, b in zip(one, other))
 
 
+def test_rows_reach_the_same_nodes_by_comparing_and_by_looking_up(monkeypatch):
+    chance = np.random.default_rng(5)
+    codes = chance.integers(0, 1024, (3, 2000)).astype(np.uint16)
+    tree = B.Tree(chance.integers(-1, 6, 31), chance.integers(0, 31, 31), *np.zeros((3, 31)))
+    bins = np.stack([codes >> 5, codes & 31], axis=1).reshape(6, -1)
+    at = np.zeros(2000, int)
+    for level in range(5):
+        for compared in (0, 2, 5):
+            monkeypatch.setattr(B, "COMPARED_LEVELS", compared)
+            assert np.array_equal(B.places(codes, tree, level, 5), at)
+        right = (tree.feature[at] >= 0) & (bins[tree.feature[at], np.arange(2000)] > tree.cut[at])
+        at = 2 * at + 1 + right
+
+
 def test_first_split_explains_most(loans):
     whole = M.BoostConfig(max_iter=1, max_depth=1, min_instances_per_node=20, subsampling_rate=1.0, feature_subset="1.0")
     (tree,), bounds = B.boosted_trees(loans, 3000, whole)
